@@ -255,7 +255,7 @@ def folds_of(train: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
     return smp.with_folds(train, k, seed)
 
 
-def cross_validated(spark: SparkSession, key_root: str, rows: DataFrame, family: str, parallelism: int = 2):
+def cross_validated(spark: SparkSession, key_root: str, rows: DataFrame, family: str, parallelism: int = 4):
     """Grid search of ``family`` on the 'train' side of ``rows`` (cached per application)."""
     key = (_app(spark), key_root, family)
     if key not in _CV:
