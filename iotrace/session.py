@@ -8,15 +8,21 @@ concurrent or repeated runs never see each other's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    A local session without one gets a new temporary folder; a cluster must name its own.
+    """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        root = tempfile.mkdtemp(prefix="iotrace-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     if sc.getCheckpointDir() is None:
