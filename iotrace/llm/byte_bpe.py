@@ -191,7 +191,10 @@ def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
 
 
-vocabulary = lru_cache(maxsize=2)(Vocabulary.load)
+@lru_cache(maxsize=2)
+def vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a rank file, loaded once per Python worker."""
+    return Vocabulary.load(path)
 
 
 def encode_texts(df: DataFrame, ranks: str, text: str = "text") -> DataFrame:

@@ -30,8 +30,11 @@ _STEP = 1 << 16
 _EMPTY_MEMBER = zlib.compress(b"", wbits=31)
 RECORDS_PER_FILE = 5_000
 
-READ_SCHEMA = ("file string, offset long, length long, problem string, page_id long, url string, record_type string, "
-               "payload_digest string, payload_bytes long, refers_to long, payload binary")
+_COLUMNS = {
+    "file": pa.string(), "offset": pa.int64(), "length": pa.int64(), "problem": pa.string(), "page_id": pa.int64(),
+    "url": pa.string(), "record_type": pa.string(), "payload_digest": pa.string(), "payload_bytes": pa.int64(),
+    "refers_to": pa.int64(), "payload": pa.binary(),
+}
 
 
 @dataclass
@@ -187,10 +190,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from pyspark.sql.types import StructType
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    schema = to_arrow_schema(StructType.fromDDL(READ_SCHEMA))
+    schema = pa.schema(list(_COLUMNS.items()))
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
             rows = []
@@ -213,7 +213,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """A row per record, and per gap with its ``problem``, of all archives in a folder."""
-    return read_binary(spark, path).mapInArrow(_rows, READ_SCHEMA)
+    schema = ", ".join(f"{name} {str(kind).replace('int64', 'long')}" for name, kind in _COLUMNS.items())
+    return read_binary(spark, path).mapInArrow(_rows, schema)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
