@@ -212,14 +212,18 @@ def _links(percent: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return compare
 
 
-def _candidate_links(nodes: DataFrame, words: int, percent: int, rows: int) -> DataFrame:
-    """Links among ``nodes`` (``node``, ``text``, ``bands``) that confirm all similar candidates as connected."""
+def _candidate_links(nodes: DataFrame, texts: DataFrame, words: int, percent: int, rows: int) -> DataFrame:
+    """Links that connect all similar candidates among ``nodes`` (``node``, ``bands``), whose ``texts`` are by ``node``."""
     members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
-    buckets = stored(members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > 1), "bands")
+    hashes = [F.bit_xor(F.xxhash64("node", F.lit(salt))).alias(f"members_{salt}") for salt in (1, 2)]
+    buckets = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size"), *hashes).filter(F.col("size") > 1)
+    # Close copies share many bands with just each other; the first of these serves for all.
+    buckets = stored(buckets.groupBy("size", "members_1", "members_2").agg(F.min(F.struct("band", "key")).alias("first"))
+                     .select("first.*", "size"), "bands")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     open_ = stored(members.join(buckets, ["band", "key"]).withColumn("blocks", blocks).select(
         "node", "band", "key", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")), "candidates")
-    sets = stored(nodes.select("node", "text").join(open_.select("node").distinct(), "node")
+    sets = stored(texts.join(open_.select("node").distinct(), "node")
                   .mapInArrow(_shingle_sets(words), "node long, shingles binary"), "shingles")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     paired = open_.withColumn("other", other).select(
@@ -247,9 +251,10 @@ def group_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text"
     first = F.min(F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col("_row").alias("row")))
     sets = stored(docs.filter(F.col("_set").isNotNull()).groupBy("_set").agg(
         F.min("_row").alias("node"), first.alias("first")), "sets")
-    nodes = docs.join(sets.select(F.col("node").alias("_row")), "_row", "left_semi").select(
-        F.col("_row").alias("node"), F.col(text).alias("text"), F.col("_bands").alias("bands"))
-    components = connected_components(_candidate_links(nodes, words, percent, rows))
+    by_node = docs.withColumnRenamed("_row", "node")
+    nodes = by_node.select("node", F.col("_bands").alias("bands")).join(sets, "node", "left_semi")
+    texts = by_node.select("node", F.col(text).alias("text"))
+    components = connected_components(_candidate_links(nodes, texts, words, percent, rows))
     members = stored(sets.join(components, "node", "left").select(
         "_set", "first", F.coalesce("component", "node").alias("component")), "members")
     firsts = members.groupBy("component").agg(F.min("first").alias("of_all"))
