@@ -1,12 +1,12 @@
 """Token counts of documents without encoding each of them.
 
 The vocabulary's tokenizer drops white space and never joins characters across
-it, so a text has as many tokens as its words have. Every distinct word of the
-corpus is encoded once; documents only contribute how often they use each word.
+it, so a text has as many tokens as its words have. Every distinct word is encoded
+once; documents only contribute how often they use each word.
 
 Most uses fall to few words. The ``COMMON_WORDS`` found in most documents are
-looked up where the texts are read, which also keeps hot words out of the
-shuffle; the rest are joined.
+encoded first and looked up where the texts are read, which also keeps hot words out
+of the shuffle. The uses of all other words meet by word, where each is encoded.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iotrace.llm.storage import stored
 
-COMMON_WORDS = 50_000
+COMMON_WORDS = 100_000
 MAX_TOKENS = 2048
 #: White space of Unicode; Python's own ``split`` also takes the separators 1C to 1F.
 _WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
@@ -41,19 +42,29 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words that several documents of a batch use; any that is common in the corpus is among them somewhere."""
     for batch in batches:
         documents: Counter[str] = Counter()
         for text in batch.column(0).to_pylist():
             documents.update(set(_WORD.findall(text or "")))
-        yield pa.record_batch({"word": pa.array(documents, pa.string()), "documents": pa.array(documents.values(), pa.int64())})
+        shared = {word: n for word, n in documents.items() if n > 1}
+        yield pa.record_batch({"word": pa.array(shared, pa.string()), "documents": pa.array(shared.values(), pa.int64())})
 
 
-def _piece_counter(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pieces(tokenizer: str, words: list[str]) -> list[int]:
+    return [len(encoded.ids) for encoded in load_tokenizer(tokenizer).encode_batch(words, add_special_tokens=False)]
+
+
+def _tokens_of_uses(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tokens of each use, from uses sorted by word."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            encoded = load_tokenizer(tokenizer).encode_batch(batch.column("word").to_pylist(), add_special_tokens=False)
-            yield batch.append_column("pieces", pa.array([len(e.ids) for e in encoded], pa.int64()))
+            words = batch.column("word").dictionary_encode()
+            pieces = np.array(_pieces(tokenizer, words.dictionary.to_pylist()), np.int64)
+            tokens = pieces[words.indices.to_numpy()] * batch.column("n").to_numpy()
+            yield pa.record_batch({"_row": batch.column("_row"), "tokens": pa.array(tokens, pa.int64())})
 
     return count
 
@@ -82,19 +93,21 @@ def count_tokens(df: DataFrame, tokenizer: str, text: str = "text", common_words
     them by default. Null, empty and blank texts have 0. Repeated rows stay
     repeated. An existing column ``n_tokens`` is replaced.
     """
-    words = (df.select(text).mapInArrow(_distinct_words, "word string, documents long")
-             .groupBy("word").agg(F.sum("documents").alias("documents")))
-    pieces = stored(words.mapInArrow(_piece_counter(tokenizer), "word string, documents long, pieces long"), "pieces")
-    top = pieces.orderBy(F.desc("documents"), "word").limit(common_words).select("word", "pieces")
-    common = {row["word"]: row["pieces"] for row in top.collect()}
+    top = (df.select(text).mapInArrow(_shared_words, "word string, documents long")
+           .groupBy("word").agg(F.sum("documents").alias("documents"))
+           .orderBy(F.desc("documents"), "word").limit(common_words).select("word").collect())
+    words = [row["word"] for row in top]
+    common = dict(zip(words, _pieces(tokenizer, words), strict=True))
 
     others = [c for c in df.columns if c not in (text, "n_tokens")]
     rows = df.select(*others, F.col(text).alias("_text"))
     usage = rows.mapInArrow(_usage(common), rows.drop("_text").withColumns({
         "_known": F.lit(0).cast("long"), "_rare": F.array().cast("array<struct<word:string,n:long>>")}).schema)
     usage = stored(usage.withColumn("_row", F.monotonically_increasing_id()), "usage")
-    rare = (usage.select("_row", F.explode("_rare").alias("use")).select("_row", "use.*").join(pieces, "word")
-            .groupBy("_row").agg(F.sum(F.col("n") * F.col("pieces")).alias("_joined")))
+    uses = usage.select("_row", F.explode("_rare").alias("use")).select("_row", "use.*")
+    rare = (uses.repartition("word").sortWithinPartitions("word")
+            .mapInArrow(_tokens_of_uses(tokenizer), "_row long, tokens long")
+            .groupBy("_row").agg(F.sum("tokens").alias("_joined")))
     total = F.col("_known") + F.coalesce("_joined", F.lit(0))
     return usage.drop("_rare").join(rare, "_row", "left").select(*others, total.cast("long").alias("n_tokens"))
 
