@@ -176,16 +176,16 @@ class Vocabulary:
             self._learn(new)
         used = np.array([self._known[p] for of_text in pieces for p in of_text], np.int64)
         sizes = self._piece_sizes[used]
-        ids = _gather(self._piece_ids, (np.cumsum(self._piece_sizes) - self._piece_sizes)[used], sizes)
+        ids = gather(self._piece_ids, (np.cumsum(self._piece_sizes) - self._piece_sizes)[used], sizes)
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, pieces)])]
         return ids, np.diff(ends)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
-        return _gather(self._bytes, self._starts[ids], self._sizes[ids]).tobytes()
+        return gather(self._bytes, self._starts[ids], self._sizes[ids]).tobytes()
 
 
-def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The given stretches of ``values``, one after another."""
     before = np.cumsum(sizes) - sizes
     return values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]

@@ -17,9 +17,11 @@ level the number of chunks (uint64), the chunks, the bitmap and the directory
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from iotrace.llm.binary_files import file_order, read_binary, write_binary
+from iotrace.llm.byte_bpe import gather
 from iotrace.llm.token_counts import load_tokenizer
 from iotrace.session import fresh_dir
 
@@ -35,6 +38,7 @@ _HEADER = struct.Struct("<4sQQQQ")
 _STEP = 512
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 2_000_000
+MAX_WORDS = 300_000
 
 
 def pack_block(keys: list[int | None], documents: list[np.ndarray]) -> bytes:
@@ -76,30 +80,29 @@ class Block:
         self._at += found.nbytes
         return found
 
-    def ids(self, positions: np.ndarray) -> np.ndarray:
-        """The ids at any positions of the block."""
-        found, open_, at = np.zeros(len(positions), np.uint32), np.arange(len(positions)), np.asarray(positions, np.int64)
+    def ids(self, start: int, stop: int) -> np.ndarray:
+        """The ids from place ``start`` of the block to before ``stop``.
+
+        Neighbours on one level that continue are neighbours on the next, so each
+        level needs one look into its directory.
+        """
+        places = np.arange(stop - start)
+        found = np.zeros(len(places), np.uint32)
         for level, (chunks, bits, ones) in enumerate(self._levels):
-            found[open_] |= chunks[at].astype(np.uint32) << np.uint32(8 * level)
-            more = (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-            open_, at = open_[more], at[more]
-            if not len(at):
+            if not len(places):
                 break
-            at = self._rank(bits, ones, at)
+            end = start + len(places)
+            found[places] |= chunks[start:end].astype(np.uint32) << np.uint32(8 * level)
+            more = np.unpackbits(bits[start >> 3:(end + 7) >> 3], bitorder="little")[start & 7:][:len(places)]
+            places, start = places[more.astype(bool)], self._ones_before(bits, ones, start)
         return found
 
     @staticmethod
-    def _rank(bits: np.ndarray, ones: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Ones before each position: those before its 512-bit step, and those of the step's bytes."""
-        first = at // _STEP * (_STEP // 8)
-        byte = at >> 3
-        before = ones[at // _STEP].copy()
-        for offset in range(_STEP // 8):
-            inside = first + offset < byte
-            if not inside.any():
-                break
-            before[inside] += np.bitwise_count(bits[first[inside] + offset])
-        return before + np.bitwise_count(bits[byte] & ((1 << (at & 7)) - 1).astype(np.uint8))
+    def _ones_before(bits: np.ndarray, ones: np.ndarray, place: int) -> int:
+        """From the directory up to the 512-bit step, then from the step's bits."""
+        step = place // _STEP
+        rest = np.unpackbits(bits[step * _STEP // 8:(place + 7) >> 3], bitorder="little")[:place % _STEP]
+        return int(ones[step]) + int(rest.sum())
 
 
 def read_blocks(data: bytes) -> Iterator[Block]:
@@ -111,17 +114,55 @@ def read_blocks(data: bytes) -> Iterator[Block]:
         at += block.size + 1
 
 
+class WordEncoder:
+    """Encodes texts by a byte-level tokenizer, each distinct word once.
+
+    The tokenizer joins a space only to what follows it. So a text may be cut before
+    any space that follows another character, and its ids are those of its parts.
+    """
+
+    _RUN = re.compile(r"\s ")
+
+    def __init__(self, tokenizer: str):
+        self._tokenizer = load_tokenizer(tokenizer)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def _parts(self, text: str) -> list[str]:
+        if self._RUN.search(text):
+            return re.split(r"(?<=\S)(?= )", text)
+        first, *others = text.split(" ")
+        return [first, *[f" {part}" for part in others]]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self._known) > MAX_WORDS:
+            self._forget()
+        parts = [self._parts(text) for text in texts]
+        new = list(set(chain.from_iterable(parts)).difference(self._known))
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, ids), np.int64)])
+        starts, found = np.cumsum(self._sizes) - self._sizes, []
+        for of_text in parts:
+            used = np.array(list(map(self._known.__getitem__, of_text)), np.int64)
+            found.append(gather(self._ids, starts[used], self._sizes[used]))
+        return found
+
+
 def _encoder(tokenizer: str, end_id: int, block_ids: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, documents, total = [], [], 0
+        keys, documents, total, encoder = [], [], 0, WordEncoder(tokenizer)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for first in range(0, len(texts), 64):
-                part = [text or "" for text in texts[first:first + 64]]
-                encoded = load_tokenizer(tokenizer).encode_batch_fast(part, add_special_tokens=False)
-                keys += batch.column("key")[first:first + 64].to_pylist()
-                documents += [np.array([*e.ids, end_id], np.uint32) for e in encoded]
-                total += sum(map(len, documents[-len(part):]))
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
+                keys += part.column("key").to_pylist()
+                encoded = encoder.encode([text or "" for text in part.column("text").to_pylist()])
+                documents += [np.append(ids, np.uint32(end_id)) for ids in encoded]
+                total += sum(map(len, documents[-part.num_rows:]))
                 if total >= block_ids:
                     yield pa.record_batch({"block": pa.array([pack_block(keys, documents)], pa.binary())})
                     keys, documents, total = [], [], 0
@@ -150,7 +191,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
             for block in read_blocks(content.as_buffer()):
                 ends = np.cumsum(block.lengths)
-                checksums = [zlib.crc32(block.ids(np.arange(end - n, end)).astype("<u4").tobytes())
+                checksums = [zlib.crc32(block.ids(int(end - n), int(end)).astype("<u4").tobytes())
                              for end, n in zip(ends, block.lengths, strict=True)]
                 yield pa.record_batch({
                     "path": pa.array([path] * len(ends), pa.string()), "key": pa.array(block.keys, pa.int64()),
