@@ -18,6 +18,9 @@ def to_long(c: Column, source: T.DataType) -> Column:
         return c
     if isinstance(source, (T.ByteType, T.ShortType, T.IntegerType)):
         return c.cast("long")
+    if isinstance(source, (T.FloatType, T.DoubleType)):
+        # The double nearest to the largest bigint is 2^63, one more than it.
+        return F.when((c >= -(2.0**63)) & (c < 2.0**63), c.try_cast("long"))
     return c.try_cast("long")
 
 

@@ -2,8 +2,9 @@
 
 ``try_parse_json`` follows the JSON standard: single-quoted strings, trailing
 commas, comments, NaN literals and truncated text fail to parse. It does stop
-after the first complete value, so the text is additionally required to be a
-single object from its first to its last non-blank character.
+after the first complete value, so the text must also parse as the only element
+of an array and as the value of a member: text after the object breaks the first,
+and a second value after a comma the second.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ def parsed_object(body: str | Column) -> Column:
     """Variant of the body when it is exactly one valid JSON object, else null."""
     b = F.col(body) if isinstance(body, str) else body
     v = F.try_parse_json(b)
-    return F.when(b.rlike(_ONE_OBJECT) & F.schema_of_variant(v).startswith("OBJECT"), v)
+    alone = (F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"b":'), b, F.lit("}"))).isNotNull())
+    return F.when(b.rlike(_ONE_OBJECT) & alone & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def string_member(obj: Column, key: str) -> Column:

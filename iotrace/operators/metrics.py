@@ -94,12 +94,12 @@ def _areas_from_walk(walk: DataFrame) -> DataFrame:
     sums = walk.agg(
         F.sum("p").alias("P"),
         F.sum("n").alias("N"),
-        F.sum(F.col("n") * (tp_before + F.col("p") / 2.0)).alias("roc_num"),
+        F.sum(F.col("n").cast("double") * (tp_before + F.col("p") / 2.0)).alias("roc_num"),
         F.sum(F.col("p") * (prec + prev) / 2.0).alias("pr_num"),
     )
     P, N = F.col("P"), F.col("N")
     return sums.select(
-        F.when((P > 0) & (N > 0), F.col("roc_num") / (P * N)).alias("auc_roc"),
+        F.when((P > 0) & (N > 0), F.col("roc_num") / (P.cast("double") * N)).alias("auc_roc"),
         F.when(P > 0, F.col("pr_num") / P).alias("auc_pr"),
     )
 

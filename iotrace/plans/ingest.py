@@ -86,11 +86,23 @@ def assign_positions(new_paths: DataFrame, start_position: int, start_batch: int
     )
 
 
+def read_manifest(spark: SparkSession, output: str) -> tuple[DataFrame | None, int]:
+    """The manifest, or none if it has no rows, and the number of its next version.
+
+    A version counts once it is recorded, which happens after all of it is written.
+    """
+    recorded = _read_or_none(spark, _path(output, "manifest_versions"), T.StructType([T.StructField("version", T.LongType())]))
+    versions = sorted(row["version"] for row in recorded.distinct().collect()) if recorded is not None else []
+    if not versions:
+        return None, 0
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(*[_path(output, f"manifest/version={v}") for v in versions])
+    return (None if manifest.isEmpty() else manifest), versions[-1] + 1
+
+
 def load_or_build_manifest(spark: SparkSession, root: str, output: str, batch_size: int = BATCH_SIZE,
                            refresh: bool = False) -> DataFrame:
     """The stored manifest; built on the first run, extended with new folders when ``refresh``."""
-    manifest_path = _path(output, "manifest")
-    stored = _read_or_none(spark, manifest_path, MANIFEST_SCHEMA)
+    stored, version = read_manifest(spark, output)
     if stored is not None and not refresh:
         return stored
     status = folder_status(spark, root)
@@ -106,8 +118,12 @@ def load_or_build_manifest(spark: SparkSession, root: str, output: str, batch_si
         new = admitted.join(stored.select("trace_path"), "trace_path", "left_anti")
         start_pos, start_batch = start_pos + 1, start_batch + 1
     added = assign_positions(new, start_pos, start_batch, batch_size)
-    added.write.mode("append").parquet(manifest_path)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
+    # Replaces what an interrupted run left under this number.
+    added.write.mode("overwrite").parquet(_path(output, f"manifest/version={version}"))
+    spark.range(version, version + 1).toDF("version").coalesce(1).write.mode("append").parquet(
+        _path(output, "manifest_versions"))
+    manifest, _ = read_manifest(spark, output)
+    return spark.createDataFrame([], MANIFEST_SCHEMA) if manifest is None else manifest
 
 
 def committed_batches(spark: SparkSession, output: str) -> DataFrame:

@@ -288,10 +288,9 @@ def _tuned_on_sample(spark: SparkSession, root: str, families: list[str]):
 
 
 def best_parameters(spark: SparkSession, root: str) -> DataFrame:
-    """Winning candidate and settings of every family, tuned on the stratified sample."""
-    tuned, rows, _ = _tuned_on_sample(spark, root, mdl.FAMILIES)
-    rows.unpersist()
-    return rpt.best_parameters(spark, [r for f in mdl.FAMILIES for r in tuned[f][0]])
+    """Winning candidate and settings of every family, tuned on all training rows."""
+    rows = split_rows(spark, root)
+    return rpt.best_parameters(spark, [r for f in mdl.FAMILIES for r in cross_validated(spark, root, rows, f)[0]])
 
 
 _TUNED_COLUMNS = ["model", "best_candidate", "cv_auc"] + METRIC_COLUMNS[1:]
