@@ -75,11 +75,15 @@ def _scan(words: Column, table: Column, buckets: int, lengths: list[int]) -> Col
 def _joined_hits(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     """Rows of ``docs`` (``_row``, ``_words``) with their hits, found by a join on the window hash."""
     words = F.col("_words")
-    spans = F.concat(*[F.transform(window_starts(words, n), lambda start, n=n: F.struct(
-        start.alias("start"), window_hash(words, start, n).alias("hash"), F.array_join(F.slice(words, start + 1, n), " ").alias("gram")))
-        for n in lengths])
+
+    def spans_of(length: int) -> Column:
+        return F.transform(window_starts(words, length), lambda start: F.struct(
+            start.alias("start"), window_hash(words, start, length).alias("hash"),
+            F.array_join(F.slice(words, start + 1, length), " ").alias("gram")))
+
+    spans = F.concat(*[spans_of(length) for length in lengths])
     found = (docs.select("_row", F.explode(spans).alias("span")).select("_row", "span.*")
-             .join(windows.drop("length"), ["hash", "gram"])
+             .join(windows, ["hash", "gram"])
              .groupBy("_row").agg(F.collect_list(F.struct("start", "length", "items")).alias("_hits")))
     return docs.join(found, "_row", "left")
 

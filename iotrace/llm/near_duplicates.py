@@ -244,7 +244,7 @@ def group_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text"
     """
     kept = df.drop("n_shingles", "component_id", "is_first")
     rows = rows_per_band(percent)
-    schema = kept.withColumns({"_size": F.lit(0).cast("long"), "_set": F.lit(b""), "_bands": F.array().cast("array<long>")}).schema
+    schema = kept.withColumns({"_size": F.lit(0).cast("long"), "_set": F.lit(None).cast("binary"), "_bands": F.array().cast("array<long>")}).schema
     docs = kept.mapInArrow(_summaries(words, rows, kept.columns.index(text)), schema)
     docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
 
