@@ -31,6 +31,8 @@ BATCH = 20
 MISS = 1e-5
 MISS_BAND = 1e-4
 BLOCK = 512
+#: Sixteen megabytes of row numbers.
+MAX_BROADCAST_NODES = 2_000_000
 _rng = np.random.default_rng(20)
 _FACTORS = (_rng.integers(0, 2**31, HASHES) * 2 + 1).astype(np.uint32)[:, None]
 _OFFSETS = _rng.integers(0, 2**32, HASHES).astype(np.uint32)[:, None]
@@ -223,7 +225,10 @@ def _candidate_links(nodes: DataFrame, texts: DataFrame, words: int, percent: in
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     open_ = stored(members.join(buckets, ["band", "key"]).withColumn("blocks", blocks).select(
         "node", "band", "key", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")), "candidates")
-    sets = stored(texts.join(open_.select("node").distinct(), "node")
+    wanted = stored(open_.select("node").distinct(), "candidate-nodes")
+    if wanted.count() <= MAX_BROADCAST_NODES:
+        wanted = F.broadcast(wanted)  # else all texts would be shuffled to find a few
+    sets = stored(texts.join(wanted, "node")
                   .mapInArrow(_shingle_sets(words), "node long, shingles binary"), "shingles")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     paired = open_.withColumn("other", other).select(
