@@ -7,9 +7,11 @@ they are similar enough falls below ``MISS``. Survivors are confirmed on their f
 shingle sets, so no reported link is wrong; a pair at the threshold shares no band
 with a probability below ``MISS_BAND``.
 
-Bands shared by very many documents are compared in blocks of ``BLOCK`` against each
-other by different tasks. No candidate is left out, and a block returns its groups,
-not its pairs.
+Candidates are first compared with the first document of their band only, which
+connects most copies at a cost that grows with their number. A band is then looked at
+again only if its documents are still in several components: those outside the
+largest one are compared with all that they are not connected with, in blocks of
+``BLOCK`` by different tasks. No link that could join two components is left out.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iotrace.llm.components import connected_components
@@ -199,13 +201,14 @@ def _links(percent: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
             linked, to = [], []
             for band, low, high, members in zip(*(batch.column(c) for c in ("band", "low", "high", "members")), strict=True):
                 rows_ = members.values
-                nodes, blocks = rows_.field("node").to_numpy(), rows_.field("block").to_numpy()
+                nodes, blocks, known = (rows_.field(c).to_numpy() for c in ("node", "block", "component"))
                 sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows_.field("shingles")]
                 if low.as_py() == high.as_py():
                     i, j = np.triu_indices(len(nodes), 1)
                 else:
                     i, j = (k.ravel() for k in np.meshgrid(*(np.flatnonzero(blocks == b.as_py()) for b in (low, high))))
-                group = similar_groups(sets, i, j, percent, rows, band.as_py(), needed)
+                apart = known[i] != known[j]
+                group = similar_groups(sets, i[apart], j[apart], percent, rows, band.as_py(), needed)
                 moved = group != np.arange(len(nodes))
                 linked.append(nodes[moved])
                 to.append(nodes[group[moved]])
@@ -214,28 +217,74 @@ def _links(percent: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return compare
 
 
-def _candidate_links(nodes: DataFrame, texts: DataFrame, words: int, percent: int, rows: int) -> DataFrame:
-    """Links that connect all similar candidates among ``nodes`` (``node``, ``bands``), whose ``texts`` are by ``node``."""
+def _compare(placed: DataFrame, sets: DataFrame, percent: int, rows: int) -> DataFrame:
+    """Links between the blocks ``low`` and ``high`` of each ``band`` and ``key``, but none inside a ``component``."""
+    groups = placed.join(sets, "node").groupBy("band", "key", "low", "high").agg(
+        F.collect_list(F.struct("node", "block", "component", "shingles")).alias("members"))
+    return groups.mapInArrow(_links(percent, rows), "a long, b long")
+
+
+def _block(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+
+
+def _upto(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _with_first(buckets: DataFrame) -> DataFrame:
+    """Each candidate beside the first one of its bucket, once for all bands that they share."""
+    stars = stored(buckets.filter("node != first").select(F.col("first").alias("key"), "node").distinct(), "stars")
+    firsts = stars.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    others = stars.join(firsts, "key").select("key", "node", _block("blocks").alias("high"), _block("blocks").alias("block"))
+    firsts = firsts.select("key", F.col("key").alias("node"), _upto("blocks").alias("high"), F.lit(-1).alias("block"))
+    return firsts.unionByName(others).select("*", F.lit(0).alias("band"), F.lit(-1).alias("low"), F.col("node").alias("component"))
+
+
+def _still_apart(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """Candidates of buckets in several components: those outside the bucket's largest one beside all others."""
+    placed = stored(buckets.filter("size > 2").join(components, "node", "left").select(
+        "band", "key", "node", F.coalesce("component", "node").alias("component")), "placed")
+    shares = placed.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("n"))
+    split = shares.groupBy("band", "key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("inside"), F.sum("n").alias("size"))
+    outside = F.ceil((F.col("size") - F.col("inside")) / BLOCK).cast("int")
+    small = F.col("size") <= BLOCK  # then one block holds everyone
+    split = split.filter("inside < size").select(
+        "band", "key", "largest", outside.alias("outer"), F.ceil(F.col("inside") / BLOCK).cast("int").alias("inner"),
+        F.when(small, 0).otherwise(outside).alias("shift"), F.when(small, 1).otherwise(
+            outside + F.ceil(F.col("inside") / BLOCK).cast("int")).alias("blocks"))
+    placed = placed.join(split, ["band", "key"])
+    columns = ["band", "key", "node", "component"]
+    outer = placed.filter("component != largest").select(*columns, _block("outer").alias("block"), _upto("blocks").alias("other"))
+    inner = placed.filter("component = largest").select(
+        *columns, F.when(F.col("shift") == 0, 0).otherwise(F.col("shift") + _block("inner")).alias("block"),
+        _upto("outer").alias("other"))
+    return outer.unionByName(inner).select(
+        *columns, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def _components(nodes: DataFrame, texts: DataFrame, words: int, percent: int, rows: int) -> DataFrame:
+    """Components of similar candidates among ``nodes`` (``node``, ``bands``), whose ``texts`` are by ``node``."""
     members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     hashes = [F.bit_xor(F.xxhash64("node", F.lit(salt))).alias(f"members_{salt}") for salt in (1, 2)]
-    buckets = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size"), *hashes).filter(F.col("size") > 1)
+    buckets = members.groupBy("band", "key").agg(
+        F.count(F.lit(1)).alias("size"), F.min("node").alias("first"), *hashes).filter(F.col("size") > 1)
     # Close copies share many bands with just each other; the first of these serves for all.
-    buckets = stored(buckets.groupBy("size", "members_1", "members_2").agg(F.min(F.struct("band", "key")).alias("first"))
-                     .select("first.*", "size"), "bands")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    open_ = stored(members.join(buckets, ["band", "key"]).withColumn("blocks", blocks).select(
-        "node", "band", "key", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")), "candidates")
-    wanted = stored(open_.select("node").distinct(), "candidate-nodes")
+    buckets = stored(buckets.groupBy("size", "first", "members_1", "members_2").agg(F.min(F.struct("band", "key")).alias("bucket"))
+                     .select("bucket.*", "size", "first"), "bands")
+    buckets = stored(members.join(buckets, ["band", "key"]), "candidates")
+    wanted = stored(buckets.select("node").distinct(), "candidate-nodes")
     if wanted.count() <= MAX_BROADCAST_NODES:
         wanted = F.broadcast(wanted)  # else all texts would be shuffled to find a few
     sets = stored(texts.join(wanted, "node")
                   .mapInArrow(_shingle_sets(words), "node long, shingles binary"), "shingles")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = open_.withColumn("other", other).select(
-        "node", "band", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    groups = paired.join(sets, "node").groupBy("band", "key", "low", "high").agg(
-        F.collect_list(F.struct("node", "block", "shingles")).alias("members"))
-    return groups.mapInArrow(_links(percent, rows), "a long, b long")
+    links = stored(_compare(_with_first(buckets), sets, percent, rows), "first-links")
+    components = connected_components(links)
+    apart = stored(_still_apart(buckets, components), "apart")
+    if apart.isEmpty():
+        return components
+    return connected_components(links.union(_compare(apart, sets, percent, rows)))
 
 
 def group_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -259,7 +308,7 @@ def group_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text"
     by_node = docs.withColumnRenamed("_row", "node")
     nodes = by_node.select("node", F.col("_bands").alias("bands")).join(sets, "node", "left_semi")
     texts = by_node.select("node", F.col(text).alias("text"))
-    components = connected_components(_candidate_links(nodes, texts, words, percent, rows))
+    components = _components(nodes, texts, words, percent, rows)
     members = stored(sets.join(components, "node", "left").select(
         "_set", "first", F.coalesce("component", "node").alias("component")), "members")
     firsts = members.groupBy("component").agg(F.min("first").alias("of_all"))

@@ -135,13 +135,15 @@ def test_language_is_learnt_and_odd_texts_are_undetermined(spark, docs):
     assert {row["lang_pred"] for row in language.identify_language(docs, unlabelled).collect()} == {"und"}
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng, texts = random.Random(3), []
     for family in range(6):
         base = prose(family, 70).split()
         for _ in range(12):
             copy = list(base)
-            for _ in range(rng.randrange(5)):
+            for _ in range(rng.randrange(8)):
                 copy[rng.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
     texts += [None, "", " \n", "Short one", "short ONE"]
