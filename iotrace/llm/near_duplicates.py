@@ -134,8 +134,9 @@ def _shingle_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 part = batch.slice(first, 512)
-                sets = [shingler(text).tobytes() for text in part.column("text").to_pylist()]
-                yield part.select(["node"]).append_column("shingles", pa.array(sets, pa.binary()))
+                sets = [shingler(text) for text in part.column("text").to_pylist()]
+                yield (part.select(["node"]).append_column("signature", pa.array([signature(s).tobytes() for s in sets], pa.binary()))
+                       .append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary())))
 
     return shingle
 
@@ -160,14 +161,12 @@ def _common(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return found
 
 
-def similar_groups(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray, percent: int, rows: int, band: int | None = None,
-                   needed: np.ndarray | None = None) -> np.ndarray:
-    """For each set the smallest index it is linked with, over the candidate pairs ``i``, ``j``.
+def likely_pairs(signatures: np.ndarray, i: np.ndarray, j: np.ndarray, rows: int, band: int,
+                 needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The candidate pairs ``i``, ``j`` that their signatures do not rule out.
 
-    With ``band``, pairs that share an earlier band are left to that one.
+    Pairs that share an earlier band than ``band`` are left to that one.
     """
-    needed = least_matches(percent) if needed is None else needed
-    signatures = np.stack([signature(s) for s in sets])
     if band:
         earlier = band_keys(signatures, rows)[:, :band]
         fresh = np.ones(len(i), bool)
@@ -180,6 +179,11 @@ def similar_groups(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray, percent
         matches += (batch[i] == batch[j]).sum(axis=1)
         likely = matches >= needed[first + BATCH]
         i, j, matches = i[likely], j[likely], matches[likely]
+    return i, j
+
+
+def similar_groups(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the smallest index it is linked with, over the candidate pairs ``i``, ``j``."""
     group = np.arange(len(sets))
     if not len(i):
         return group
@@ -194,34 +198,48 @@ def similar_groups(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray, percent
     return group
 
 
-def _links(percent: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+_PLACE = "band int, key long, low int, high int, node long, block int, component long"
+
+
+def _compare_members(percent: int, rows: int, link: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Reads groups of candidates; returns their links, or else the places of members with a likely partner."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         needed = least_matches(percent)
         for batch in batches:
-            linked, to = [], []
-            for band, low, high, members in zip(*(batch.column(c) for c in ("band", "low", "high", "members")), strict=True):
-                rows_ = members.values
-                nodes, blocks, known = (rows_.field(c).to_numpy() for c in ("node", "block", "component"))
-                sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows_.field("shingles")]
-                if low.as_py() == high.as_py():
+            for band, key, low, high, members in zip(
+                    *(batch.column(c) for c in ("band", "key", "low", "high", "members")), strict=True):
+                band, key, low, high, members = band.as_py(), key.as_py(), low.as_py(), high.as_py(), members.values
+                nodes, blocks, known = (members.field(c).to_numpy() for c in ("node", "block", "component"))
+                signatures = np.stack([np.frombuffer(s.as_buffer(), np.uint32) for s in members.field("signature")])
+                if low == high:
                     i, j = np.triu_indices(len(nodes), 1)
                 else:
-                    i, j = (k.ravel() for k in np.meshgrid(*(np.flatnonzero(blocks == b.as_py()) for b in (low, high))))
+                    i, j = (k.ravel() for k in np.meshgrid(np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)))
                 apart = known[i] != known[j]
-                group = similar_groups(sets, i[apart], j[apart], percent, rows, band.as_py(), needed)
-                moved = group != np.arange(len(nodes))
-                linked.append(nodes[moved])
-                to.append(nodes[group[moved]])
-            yield pa.record_batch({"a": pa.array(np.concatenate(linked), pa.int64()), "b": pa.array(np.concatenate(to), pa.int64())})
+                i, j = likely_pairs(signatures, i[apart], j[apart], rows, band, needed)
+                if link:
+                    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in members.field("shingles")]
+                    group = similar_groups(sets, i, j, percent)
+                    moved = group != np.arange(len(nodes))
+                    yield pa.record_batch({"a": nodes[moved], "b": nodes[group[moved]]})
+                else:
+                    used = np.unique(np.concatenate([i, j]))
+                    same = [pa.array(np.full(len(used), v, t)) for v, t in ((band, "i4"), (key, "i8"), (low, "i4"), (high, "i4"))]
+                    yield pa.record_batch([*same, nodes[used], blocks[used], known[used]],
+                                          ["band", "key", "low", "high", "node", "block", "component"])
 
     return compare
 
 
+def _groups(placed: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """The members of the blocks ``low`` and ``high`` of each ``band`` and ``key``."""
+    return placed.join(sets.select("node", *columns), "node").groupBy("band", "key", "low", "high").agg(
+        F.collect_list(F.struct("node", "block", "component", *columns)).alias("members"))
+
+
 def _compare(placed: DataFrame, sets: DataFrame, percent: int, rows: int) -> DataFrame:
     """Links between the blocks ``low`` and ``high`` of each ``band`` and ``key``, but none inside a ``component``."""
-    groups = placed.join(sets, "node").groupBy("band", "key", "low", "high").agg(
-        F.collect_list(F.struct("node", "block", "component", "shingles")).alias("members"))
-    return groups.mapInArrow(_links(percent, rows), "a long, b long")
+    return _groups(placed, sets, "signature", "shingles").mapInArrow(_compare_members(percent, rows, True), "a long, b long")
 
 
 def _block(count: str) -> Column:
@@ -267,9 +285,11 @@ def _still_apart(buckets: DataFrame, components: DataFrame) -> DataFrame:
 def _components(nodes: DataFrame, texts: DataFrame, words: int, percent: int, rows: int) -> DataFrame:
     """Components of similar candidates among ``nodes`` (``node``, ``bands``), whose ``texts`` are by ``node``."""
     members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
+    shared = stored(members.groupBy("band", "key").count().filter("count > 1").drop("count"), "shared-bands")
+    members = stored(members.join(shared, ["band", "key"]), "members")
     hashes = [F.bit_xor(F.xxhash64("node", F.lit(salt))).alias(f"members_{salt}") for salt in (1, 2)]
     buckets = members.groupBy("band", "key").agg(
-        F.count(F.lit(1)).alias("size"), F.min("node").alias("first"), *hashes).filter(F.col("size") > 1)
+        F.count(F.lit(1)).alias("size"), F.min("node").alias("first"), *hashes)
     # Close copies share many bands with just each other; the first of these serves for all.
     buckets = stored(buckets.groupBy("size", "first", "members_1", "members_2").agg(F.min(F.struct("band", "key")).alias("bucket"))
                      .select("bucket.*", "size", "first"), "bands")
@@ -278,10 +298,12 @@ def _components(nodes: DataFrame, texts: DataFrame, words: int, percent: int, ro
     if wanted.count() <= MAX_BROADCAST_NODES:
         wanted = F.broadcast(wanted)  # else all texts would be shuffled to find a few
     sets = stored(texts.join(wanted, "node")
-                  .mapInArrow(_shingle_sets(words), "node long, shingles binary"), "shingles")
+                  .mapInArrow(_shingle_sets(words), "node long, signature binary, shingles binary"), "shingles")
     links = stored(_compare(_with_first(buckets), sets, percent, rows), "first-links")
     components = connected_components(links)
-    apart = stored(_still_apart(buckets, components), "apart")
+    # Most of these are ruled out by their signatures, which are far smaller than their sets.
+    apart = stored(_groups(_still_apart(buckets, components), sets, "signature").mapInArrow(
+        _compare_members(percent, rows, False), _PLACE), "apart")
     if apart.isEmpty():
         return components
     return connected_components(links.union(_compare(apart, sets, percent, rows)))
