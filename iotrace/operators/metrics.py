@@ -135,6 +135,32 @@ def binned_areas(scored: DataFrame, label: str = "label", score: str = "score",
     return _areas_from_walk(walk)
 
 
+def alert_thresholds(scored: DataFrame, limits: tuple[float, ...] = (0.001, 0.01, 0.05), label: str = "label",
+                     score: str = "score") -> DataFrame:
+    """Per limit the lowest score from which alerts hit at most that share of the benign rows, and what they find.
+
+    An alert is a row that reaches the threshold, which is null if no score keeps the limit.
+    Rows without a score raise no alert but count among all rows.
+    """
+    groups = score_groups(scored, label, score).persist()
+    try:
+        totals = groups.agg(F.coalesce(F.sum("p"), F.lit(0)).alias("p"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+        walk = exclusive_prefix_sums(groups.where(F.col("score").isNotNull()), [F.col("score").desc()], ["p", "n"])
+    finally:
+        groups.unpersist()
+    fp, tp = F.col("before_n") + F.col("n"), F.col("before_p") + F.col("p")
+    found = []
+    for limit in limits:
+        kept = fp / F.lit(float(totals["n"] or 1)) <= limit
+        found.append(F.struct(
+            F.lit(float(limit)).alias("max_false_share"), F.min(F.when(kept, F.col("score").cast("double"))).alias("threshold"),
+            F.coalesce(F.max(F.when(kept, fp)), F.lit(0)).alias("fp"), F.coalesce(F.max(F.when(kept, tp)), F.lit(0)).alias("tp")))
+    alerts = F.col("tp") + F.col("fp")
+    return walk.agg(F.array(*found).alias("found")).select(F.inline("found")).select(
+        "*", (F.col("tp") / F.lit(totals["p"] or None).cast("double")).alias("recall"),
+        F.when(alerts > 0, F.col("tp") / alerts).alias("precision"))
+
+
 def evaluate(spark: SparkSession, scored: DataFrame, name: str, label: str = "label", score: str = "score",
              prediction: str = "prediction") -> DataFrame:
     """One metric row as the trainers report it.

@@ -1,7 +1,7 @@
 """Classifier families, their settings and grids, fitting, scoring and model selection.
 
-Each model is a two-stage ``PipelineModel``: a ``VectorAssembler`` over the
-named feature columns followed by the classifier, so a saved model carries
+Each model is a ``PipelineModel``: a ``VectorAssembler`` over the named feature
+columns, on request a ``StandardScaler``, and the classifier, so a saved model carries
 its own feature list and takes feature-table rows directly.
 
 Scores follow one rule for every family: the predicted probability of class 1,
@@ -25,7 +25,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,10 +83,11 @@ def classifier(family: str, settings: dict | None = None, label: str = "label",
 
 
 def pipeline(family: str, settings: dict | None = None, feature_cols: list[str] = FEATURES,
-             weight_col: str | None = None) -> Pipeline:
-    """Feature assembly plus classifier; nulls in a feature raise rather than pass silently."""
-    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="error")
-    return Pipeline(stages=[assembler, classifier(family, settings, weight_col=weight_col)])
+             weight_col: str | None = None, scaled: bool = False) -> Pipeline:
+    """Feature assembly, on request standardisation, and classifier; a null feature raises rather than passes silently."""
+    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="unscaled" if scaled else "features", handleInvalid="error")
+    scaler = [StandardScaler(inputCol="unscaled", outputCol="features", withMean=True, withStd=True)] if scaled else []
+    return Pipeline(stages=[assembler, *scaler, classifier(family, settings, weight_col=weight_col)])
 
 
 def candidates(family: str) -> list[dict]:
@@ -122,10 +123,10 @@ def _capture_history(fm: FittedModel) -> FittedModel:
 
 
 def fit(family: str, train: DataFrame, settings: dict | None = None, feature_cols: list[str] = FEATURES,
-        weight_col: str | None = None) -> FittedModel:
+        weight_col: str | None = None, scaled: bool = False) -> FittedModel:
     """Fit one family on feature-table rows; the linear models' objective history is kept."""
     used = dict(CHOSEN_SETTINGS[family] if settings is None else settings)
-    model = pipeline(family, used, feature_cols, weight_col).fit(train)
+    model = pipeline(family, used, feature_cols, weight_col, scaled).fit(train)
     return _capture_history(FittedModel(family, model, used, list(feature_cols)))
 
 
@@ -185,13 +186,14 @@ def cross_validate(family: str, train: DataFrame, feature_cols: list[str] = FEAT
     The folds are a column of ``train`` (a hash draw per row), so every
     candidate sees the same folds. Candidates of one fold are fitted
     concurrently (``parallelism`` at a time); each fit is itself distributed.
+    ``train`` is read once per fit, so persist it before.
     Returns one result per candidate and the winner refitted on all rows.
     """
     cands = candidates(family)
     aucs = [[0.0] * k for _ in cands]
     for f in range(k):
-        fit_rows = train.where(F.col(fold_col) != f).persist()
-        held_out = train.where(F.col(fold_col) == f).persist()
+        fit_rows = train.where(F.col(fold_col) != f)
+        held_out = train.where(F.col(fold_col) == f)
 
         def run(i: int, rows=fit_rows, held=held_out, fold=f) -> None:
             model = pipeline(family, cands[i], feature_cols).fit(rows)
@@ -199,8 +201,6 @@ def cross_validate(family: str, train: DataFrame, feature_cols: list[str] = FEAT
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             list(pool.map(run, range(len(cands))))
-        fit_rows.unpersist()
-        held_out.unpersist()
     means = [sum(a) / k for a in aucs]
     best = max(range(len(cands)), key=lambda i: (means[i], -i))
     results = [

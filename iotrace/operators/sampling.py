@@ -8,10 +8,11 @@ strata need no driver-side list because the draw itself is per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iotrace.functions.hashing import bucket_of, uniform01
+from iotrace.operators.summaries import class_balance
 
 ROW_KEY = ["recording_id", "row_index"]
 
@@ -77,11 +78,5 @@ def assign_folds(train_rows: DataFrame, k: int = 3, seed: int = 42) -> DataFrame
 
 
 def sample_balance(sample: DataFrame, label: str = "label") -> DataFrame:
-    """Rows and percentage per label of a sample plus a total row (label null)."""
-    from iotrace.operators.summaries import class_balance
-
-    per = class_balance(sample, label)
-    total = sample.agg(F.count(F.lit(1)).alias("count")).select(
-        F.lit(None).cast("long").alias(label), "count", F.lit(100.0).alias("pct")
-    )
-    return per.unionByName(total)
+    """Rows and percentage per label of a sample, each with the total of all labels."""
+    return class_balance(sample, label).withColumn("total", F.sum("count").over(Window.partitionBy())).orderBy(label)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from iotrace.schema import FEATURES
@@ -27,15 +27,6 @@ def feature_scaling_stats(rows: DataFrame, feature_cols: list[str] = FEATURES) -
     return wide.select(F.inline(entries))
 
 
-def scaled_columns(stats: list[tuple[str, float, float]]) -> list[Column]:
-    """(value - mean) / stddev per feature, 0 where the deviation is 0."""
-    out = []
-    for f, mean, std in stats:
-        v = F.col(f).cast("double")
-        out.append((F.lit(0.0) if not std else (v - F.lit(mean)) / F.lit(std)).alias(f))
-    return out
-
-
 def class_weights(rows: DataFrame, label: str = "label") -> DataFrame:
     """Per label: rows and weight n / (k * rows), so rows x weight is equal for every class."""
     per = rows.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))

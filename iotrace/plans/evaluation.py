@@ -46,6 +46,11 @@ def binned_auc(spark: SparkSession, root: str, bins: int = 1000) -> DataFrame:
     return met.binned_areas(scored_rows(spark, root), bins=bins)
 
 
+def alert_thresholds(spark: SparkSession, root: str, limits: tuple[float, ...] = (0.001, 0.01, 0.05)) -> DataFrame:
+    """The scores from which to raise alerts so that false alarms stay within each share of benign rows."""
+    return met.alert_thresholds(scored_rows(spark, root), limits)
+
+
 def evaluate_scorer(spark: SparkSession, root: str) -> DataFrame:
     """The scorer's name and headline metrics in one row, as the trainers report them."""
     row = met.evaluate(spark, scored_rows(spark, root), SCORER_NAME)
@@ -74,3 +79,17 @@ FROM ({met.AUC_ROC_BODY}) r, ({met.AUC_PR_BODY}) p, ({met.ACCURACY_BODY}) a,
      (SELECT * FROM ({met.PER_CLASS_BODY}) WHERE class = 'weighted') cw
 """,
 )
+ALERT_THRESHOLDS_SQL = tw._with(_SCORED, """
+SELECT max_false_share, threshold, COALESCE(fp, 0) AS fp, COALESCE(tp, 0) AS tp,
+       CASE WHEN p > 0 THEN COALESCE(tp, 0) / p END AS recall, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision
+FROM (
+  SELECT max_false_share, MIN(score) AS threshold, CAST(MAX(fp) AS BIGINT) AS fp, CAST(MAX(tp) AS BIGINT) AS tp,
+         (SELECT COUNT(*) FROM scored WHERE label = 1) AS p
+  FROM (VALUES (CAST(0.001 AS DOUBLE)), (0.01), (0.05)) limits(max_false_share)
+  LEFT JOIN (
+    SELECT DISTINCT score, SUM(CAST(label = 0 AS BIGINT)) OVER (ORDER BY score DESC) AS fp,
+           SUM(CAST(label = 1 AS BIGINT)) OVER (ORDER BY score DESC) AS tp
+    FROM scored
+  ) ON fp <= max_false_share * (SELECT COUNT(*) FROM scored WHERE label = 0)
+  GROUP BY max_false_share
+)""")

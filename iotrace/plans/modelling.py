@@ -1,11 +1,12 @@
 """Training, tuning, evaluation and inspection jobs over a recording store.
 
 Model input is the usable feature rows (no null feature) with the repeatable
-80/20 split. Within one Spark application a fitted model is kept and reused
-by every report that needs the same family, settings, feature set and split,
-so inspection jobs never refit. Splits are persisted while models fit and
-released afterwards. Saved models live under a fresh folder of the session's
-checkpoint root unless an output folder is given.
+80/20 split, built from the store tables or taken from a stored feature table.
+A split is persisted once for all the families that are fitted and evaluated on
+it and released afterwards. Nothing is remembered between jobs: who needs a
+fitted model for several reports keeps it. Saved models replace earlier ones and
+live under a fresh folder of the session's checkpoint root unless an output
+folder is given.
 """
 
 from __future__ import annotations
@@ -14,27 +15,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from iotrace.operators import models as mdl
+from iotrace.operators import recordings as rec
 from iotrace.operators import reports as rpt
 from iotrace.operators import sampling as smp
 from iotrace.operators import scaling as scl
-from iotrace.operators.features import usable_rows
+from iotrace.operators.canonical import canonical_trace
+from iotrace.operators.features import clean_trace_rows, feature_table, usable_rows
 from iotrace.operators.metrics import evaluate
 from iotrace.plans import datasets, tracework
 from iotrace.schema import FEATURE_SETS, FEATURES, METRIC_COLUMNS
 from iotrace.session import fresh_dir
-
-_FITS: dict[tuple, mdl.FittedModel] = {}
-_SAVED: dict[tuple, str] = {}
-_CV: dict[tuple, tuple[list[dict], mdl.FittedModel]] = {}
+from iotrace.sources import tables
 
 NO_LEAK_NAME = "gradient_boosted_trees_no_leak"
 WEIGHTED_NAME = "random_forest_weighted"
 
 
-def _app(spark: SparkSession) -> str:
-    return spark.sparkContext.applicationId
-
-
 def split_rows(spark: SparkSession, root: str, by_recording: bool = False, seed: int = 42) -> DataFrame:
     """Usable feature rows tagged 'train'/'test' by row, or by whole recording."""
     rows = usable_rows(tracework.feature_rows(spark, root))
@@ -45,37 +41,29 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.col("split") == side)
 
 
-def _key(spark, root, family, settings, feature_set, by_recording, weighted):
-    return (_app(spark), root, family, tuple(sorted((settings or mdl.CHOSEN_SETTINGS[family]).items())), feature_set,
-            by_recording, weighted)
+def fit_train_side(rows: DataFrame, family: str, settings: dict | None = None, feature_set: str = "all",
+                   weighted: bool = False, scaled: bool = False) -> mdl.FittedModel:
+    """The family fitted on the 'train' side of split rows."""
+    train, weight_col = _side(rows, "train"), None
+    if weighted:
+        weights = scl.class_weights(train).select("label", F.col("weight").alias("class_weight"))
+        train, weight_col = train.join(F.broadcast(weights), "label"), "class_weight"
+    return mdl.fit(family, train, settings, FEATURE_SETS[feature_set], weight_col, scaled)
 
 
 def fitted_model(spark: SparkSession, root: str, family: str, settings: dict | None = None, feature_set: str = "all",
-                 by_recording: bool = False, weighted: bool = False) -> mdl.FittedModel:
-    """The family fitted on the training side (cached per application and inputs)."""
-    key = _key(spark, root, family, settings, feature_set, by_recording, weighted)
-    if key not in _FITS:
-        train = _side(split_rows(spark, root, by_recording), "train")
-        weight_col = None
-        if weighted:
-            weights = scl.class_weights(train).select("label", F.col("weight").alias("class_weight"))
-            train = train.join(F.broadcast(weights), "label")
-            weight_col = "class_weight"
-        train = train.persist()
-        try:
-            _FITS[key] = mdl.fit(family, train, settings, FEATURE_SETS[feature_set], weight_col)
-        finally:
-            train.unpersist()
-    return _FITS[key]
+                 by_recording: bool = False) -> mdl.FittedModel:
+    """The family fitted on the training side of the store's rows."""
+    rows = split_rows(spark, root, by_recording).persist()
+    try:
+        return fit_train_side(rows, family, settings, feature_set)
+    finally:
+        rows.unpersist()
 
 
 def saved_model(spark: SparkSession, root: str, family: str, output: str | None = None, **kw) -> str:
-    """Path of the fitted family saved with its feature assembly (saved once per application)."""
-    key = (_app(spark), root, family, output, tuple(sorted(kw.items())))
-    if key not in _SAVED:
-        base = output or fresh_dir(spark, "models")
-        _SAVED[key] = mdl.save(fitted_model(spark, root, family, **kw), mdl.model_dir(base, family))
-    return _SAVED[key]
+    """Path of the fitted family saved with its feature assembly."""
+    return mdl.save(fitted_model(spark, root, family, **kw), mdl.model_dir(output or fresh_dir(spark, "models"), family))
 
 
 def evaluate_model(spark: SparkSession, fm, test: DataFrame, name: str, family: str | None = None) -> DataFrame:
@@ -86,11 +74,14 @@ def evaluate_model(spark: SparkSession, fm, test: DataFrame, name: str, family:
         scored.unpersist()
 
 
-def family_metrics(spark: SparkSession, root: str, family: str, name: str | None = None, **kw) -> DataFrame:
+def family_metrics(spark: SparkSession, root: str, family: str, name: str | None = None, by_recording: bool = False,
+                   **kw) -> DataFrame:
     """Fit on 'train', evaluate on 'test': one metric row."""
-    fm = fitted_model(spark, root, family, **kw)
-    test = _side(split_rows(spark, root, kw.get("by_recording", False)), "test")
-    return evaluate_model(spark, fm, test, name or family)
+    rows = split_rows(spark, root, by_recording).persist()
+    try:
+        return evaluate_model(spark, fit_train_side(rows, family, **kw), _side(rows, "test"), name or family)
+    finally:
+        rows.unpersist()
 
 
 def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -127,29 +118,18 @@ def class_weighted_training(spark: SparkSession, root: str) -> DataFrame:
 def scaled_linear_models(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Both linear models on features standardised with training-side statistics.
 
-    The statistics are fitted on the training rows only and kept with each
-    saved model as a table beside it.
+    The scaling is a stage of each saved model, which so takes ordinary feature rows.
     """
-    rows = split_rows(spark, root)
-    train, test = _side(rows, "train"), _side(rows, "test")
-    stats = [(r["feature"], r["mean"], r["stddev"]) for r in scl.feature_scaling_stats(train).collect()]
-    scaled = scl.scaled_columns(stats)
-    keep = ["recording_id", "row_index", "label"]
-    s_train = train.select(*keep, *scaled).persist()
-    s_test = test.select(*keep, *scaled)
-    base = output or fresh_dir(spark, "scaled_models")
-    out = []
+    rows = split_rows(spark, root).persist()
+    base, out = output or fresh_dir(spark, "scaled_models"), []
     try:
         for family in ("logistic_regression", "linear_svm"):
-            fm = mdl.fit(family, s_train)
-            name = f"{family}_scaled"
-            path = mdl.save(fm, mdl.model_dir(base, name))
-            spark.createDataFrame(stats, "feature string, mean double, stddev double").coalesce(1).write.mode(
-                "overwrite").parquet(f"{path}_scaling")
-            out.append(evaluate_model(spark, fm, s_test, name))
+            fm, name = fit_train_side(rows, family, scaled=True), f"{family}_scaled"
+            mdl.save(fm, mdl.model_dir(base, name))
+            out.append(evaluate_model(spark, fm, _side(rows, "test"), name))
     finally:
-        s_train.unpersist()
-    return out[0].unionByName(out[1])
+        rows.unpersist()
+    return _union(out)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -159,19 +139,75 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def train_families(spark: SparkSession, rows: DataFrame, output: str, families: list[str] | None = None,
+                   tune: bool = False, show_leaderboard: bool = True) -> DataFrame:
+    """Fit, evaluate, save and rank families on one split of feature rows (``split`` is 'train' or 'test').
+
+    With ``tune`` each family's settings are first chosen by cross-validation on the training side.
+    """
+    rows, metrics = rows.persist(), []
+    try:
+        for family in families or mdl.FAMILIES:
+            fm = cross_validated(rows, family)[1] if tune else fit_train_side(rows, family)
+            mdl.save(fm, mdl.model_dir(output, family))
+            metrics.append(evaluate_model(spark, fm, _side(rows, "test"), family))
+    finally:
+        rows.unpersist()
+    ranked = _union(metrics)
+    if show_leaderboard:
+        rpt.leaderboard(ranked).show(truncate=False)
+    return ranked
+
+
 def train_tuned_models(spark: SparkSession, root: str, output: str | None = None, families: list[str] | None = None,
                        show_leaderboard: bool = True) -> DataFrame:
     """Every family fitted once with its chosen settings on one split, evaluated, saved and ranked."""
-    families = families or mdl.FAMILIES
-    output = output or fresh_dir(spark, "tuned_models")
-    rows = []
-    for family in families:
-        saved_model(spark, root, family, output)
-        rows.append(family_metrics(spark, root, family))
-    metrics = _union(rows)
-    if show_leaderboard:
-        rpt.leaderboard(metrics).show(truncate=False)
-    return metrics
+    return train_families(spark, split_rows(spark, root), output or fresh_dir(spark, "tuned_models"), families,
+                          show_leaderboard=show_leaderboard)
+
+
+def train_from_features(spark: SparkSession, features: DataFrame, output: str | None = None,
+                        families: list[str] | None = None, tune: bool = False, seed: int = 42) -> DataFrame:
+    """The same from a stored feature table or a sample of one, with its rows and those unfit for training counted."""
+    usable = usable_rows(features)
+    metrics = train_families(spark, smp.with_split(usable, seed=seed), output or fresh_dir(spark, "models"), families, tune)
+    total, kept = features.count(), usable.count()
+    return metrics.select("model", F.lit(total).cast("long").alias("feature_rows"),
+                          F.lit(total - kept).cast("long").alias("rejected_rows"), *METRIC_COLUMNS[1:])
+
+
+def evaluate_on_unseen_sets(spark: SparkSession, root: str, sets: tuple[str, ...] = ("Set 3", "Set 4"),
+                            family: str = "gradient_boosted_trees", settings: dict | None = None) -> DataFrame:
+    """How well a model trained on the admitted sets does on recordings of others, per set that has rows."""
+    model = fitted_model(spark, root, family, settings)
+    status = rec.recording_status(tables.recordings(spark, root), tracework.parsed_sidecars(spark, root), list(sets))
+    others = rec.admit_recordings(status)
+    rows = usable_rows(feature_table(clean_trace_rows(canonical_trace(tables.trace_tables(spark, root), others))))
+    rows = rows.join(others.select("recording_id", "victim_data"), "recording_id")
+    scored, out = mdl.score(model, rows, keep=["victim_data", "recording_id", "label"]).persist(), []
+    try:
+        counts = scored.groupBy("victim_data").agg(F.countDistinct("recording_id").alias("recordings"), F.count(F.lit(1)).alias("rows"))
+        for found in counts.orderBy("victim_data").collect():  # one row per requested set
+            of_set = scored.where(F.col("victim_data") == found["victim_data"])
+            out.append(evaluate(spark, of_set, found["victim_data"]).select(
+                F.col("model").alias("victim_data"), F.lit(found["recordings"]).cast("long").alias("recordings"),
+                F.lit(found["rows"]).cast("long").alias("rows"), *METRIC_COLUMNS[1:]))
+    finally:
+        scored.unpersist()
+    if out:
+        return _union(out)
+    return spark.createDataFrame([], "victim_data string, recordings long, rows long, " + ", ".join(
+        f"{c} {'double' if i < 7 else 'long'}" for i, c in enumerate(METRIC_COLUMNS[1:])))
+
+
+def feature_index_map(spark: SparkSession, root: str, settings: dict | None = None) -> DataFrame:
+    """Vector positions and names as saved boosted-tree models hold them, with and without the leaky features."""
+    out = []
+    for feature_set in ("all", "no_leak"):
+        path = saved_model(spark, root, "gradient_boosted_trees", settings=settings, feature_set=feature_set,
+                           by_recording=feature_set == "no_leak")
+        out.append(rpt.feature_index_map(spark, mdl.load(path)).select(F.lit(feature_set).alias("feature_set"), "*"))
+    return _union(out)
 
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -255,52 +291,41 @@ def folds_of(train: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
     return smp.with_folds(train, k, seed)
 
 
-def cross_validated(spark: SparkSession, key_root: str, rows: DataFrame, family: str, parallelism: int = 4):
-    """Grid search of ``family`` on the 'train' side of ``rows`` (cached per application)."""
-    key = (_app(spark), key_root, family)
-    if key not in _CV:
-        train = folds_of(_side(rows, "train")).persist()
-        try:
-            _CV[key] = mdl.cross_validate(family, train, FEATURES, parallelism=parallelism)
-        finally:
-            train.unpersist()
-    return _CV[key]
+def cross_validated(rows: DataFrame, family: str, parallelism: int = 4) -> tuple[list[dict], mdl.FittedModel]:
+    """Grid search of ``family`` on the 'train' side of ``rows``."""
+    train = folds_of(_side(rows, "train")).persist()
+    try:
+        return mdl.cross_validate(family, train, FEATURES, parallelism=parallelism)
+    finally:
+        train.unpersist()
 
 
 def cross_validate(spark: SparkSession, root: str, family: str = "gradient_boosted_trees") -> DataFrame:
     """Three-fold cross-validated ROC area of every grid candidate of one family."""
-    results, _ = cross_validated(spark, root, split_rows(spark, root), family)
-    return rpt.cv_table(spark, results)
-
-
-def _sample_rows(spark: SparkSession, root: str, work: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
-    sample = datasets.stratified_downsample(spark, root, fraction, seed, work)
-    return smp.with_split(usable_rows(sample), seed=seed)
+    return rpt.cv_table(spark, cross_validated(split_rows(spark, root), family)[0])
 
 
-def _tuned_on_sample(spark: SparkSession, root: str, families: list[str]):
-    key = (_app(spark), root, "sample")
-    if key not in _SAVED:
-        _SAVED[key] = fresh_dir(spark, "tuning")
-    work = _SAVED[key]
-    rows = _sample_rows(spark, root, work).persist()
-    return {f: cross_validated(spark, f"{root}#sample", rows, f) for f in families}, rows, work
+def _tuned_on_sample(spark: SparkSession, root: str, families: list[str], fraction: float):
+    work = fresh_dir(spark, "tuning")
+    sample = datasets.stratified_downsample(spark, root, fraction, work=work)
+    rows = smp.with_split(usable_rows(sample)).persist()
+    return {f: cross_validated(rows, f) for f in families}, rows, work
 
 
 def best_parameters(spark: SparkSession, root: str) -> DataFrame:
     """Winning candidate and settings of every family, tuned on all training rows."""
-    rows = split_rows(spark, root)
-    return rpt.best_parameters(spark, [r for f in mdl.FAMILIES for r in cross_validated(spark, root, rows, f)[0]])
-
-
-_TUNED_COLUMNS = ["model", "best_candidate", "cv_auc"] + METRIC_COLUMNS[1:]
+    rows = split_rows(spark, root).persist()
+    try:
+        return rpt.best_parameters(spark, [r for f in mdl.FAMILIES for r in cross_validated(rows, f)[0]])
+    finally:
+        rows.unpersist()
 
 
 def tune_models_cv(spark: SparkSession, root: str, output: str | None = None, families: list[str] | None = None,
-                   show_leaderboard: bool = True) -> DataFrame:
-    """Tune each family on the stratified sample, refit the winner, evaluate on the sample's test side, save."""
+                   show_leaderboard: bool = True, fraction: float = 0.05) -> DataFrame:
+    """Tune each family on a stratified sample of ``fraction``, refit the winner, evaluate on the sample's test side, save."""
     families = families or mdl.FAMILIES
-    tuned, rows, work = _tuned_on_sample(spark, root, families)
+    tuned, rows, work = _tuned_on_sample(spark, root, families, fraction)
     output = output or f"{work}/models"
     test = _side(rows, "test")
     out = []
@@ -318,10 +343,11 @@ def tune_models_cv(spark: SparkSession, root: str, output: str | None = None, fa
     return metrics
 
 
-def tune_on_sample_train_full(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Boosted trees tuned on the 5% sample, then fitted with the winner on the full training split."""
+def tune_on_sample_train_full(spark: SparkSession, root: str, output: str | None = None,
+                              fraction: float = 0.05) -> DataFrame:
+    """Boosted trees tuned on a stratified sample of ``fraction``, then fitted with the winner on the full training split."""
     family = "gradient_boosted_trees"
-    tuned, rows, work = _tuned_on_sample(spark, root, [family])
+    tuned, rows, work = _tuned_on_sample(spark, root, [family], fraction)
     rows.unpersist()
     results, _ = tuned[family]
     win = next(r for r in results if r["is_best"])

@@ -11,7 +11,7 @@ from iotrace.operators import reports as rpt
 from iotrace.operators.features import usable_rows
 from iotrace.operators.metrics import evaluate
 from iotrace.operators.sampling import with_split
-from iotrace.plans import tracework
+from iotrace.plans import datasets, modelling, tracework
 from tests.conftest import data_dir
 
 SMALL_GBT = {"maxIter": 5, "maxDepth": 4, "stepSize": 0.5, "seed": 42}
@@ -74,3 +74,35 @@ def test_grid_candidates_follow_listed_order():
         (30, 0.05), (30, 0.1), (30, 0.5), (50, 0.05), (50, 0.1), (50, 0.5)]
     assert all(c["maxDepth"] == 8 for c in cands)
     assert len(mdl.candidates("logistic_regression")) == 9
+
+
+def test_training_from_a_stored_table_replaces_models_and_scales_inside_them(spark, tmp_path):
+    features = tracework.feature_rows(spark, data_dir("sf0.001")).persist()
+    families = ["logistic_regression", "decision_tree"]
+    for _ in range(2):
+        found = {r["model"]: r for r in modelling.train_from_features(spark, features, str(tmp_path), families).collect()}
+    assert list(found) == families and all(r["auc_roc"] > 0.6 for r in found.values())
+    assert {r["feature_rows"] for r in found.values()} == {features.count()}
+    assert len({r["tn"] + r["fp"] + r["fn"] + r["tp"] for r in found.values()}) == 1
+
+    rows = with_split(usable_rows(features))
+    scaled = modelling.fit_train_side(rows, "linear_svm", scaled=True)
+    path = mdl.save(scaled, str(tmp_path / "scaled"))
+    assert evaluate(spark, mdl.score(mdl.load(path), rows), "svm").first()["auc_roc"] > 0.6
+    features.unpersist()
+
+
+def test_unseen_sets_and_feature_maps(spark):
+    root = data_dir("sf0.001")
+    for row in modelling.evaluate_on_unseen_sets(spark, root, settings=SMALL_GBT).collect():
+        assert row["victim_data"] in ("Set 3", "Set 4") and row["tn"] + row["fp"] + row["fn"] + row["tp"] == row["rows"] > 0
+    assert modelling.evaluate_on_unseen_sets(spark, root, ("no such set",), settings=SMALL_GBT).count() == 0
+    places = modelling.feature_index_map(spark, root, SMALL_GBT).collect()
+    assert len(places) == 19 + 17 and ("no_leak", 0, "is_write") in [tuple(p) for p in places]
+
+
+def test_sample_balance_with_every_row_is_the_class_balance(spark):
+    root = data_dir("sf0.001")
+    found = datasets.sample_balance(spark, root, fraction=1.0).collect()
+    assert [tuple(r)[:3] for r in found] == [tuple(r) for r in tracework.class_balance(spark, root).collect()]
+    assert {r["total"] for r in found} == {sum(r["count"] for r in found)}
