@@ -33,8 +33,8 @@ BATCH = 20
 MISS = 1e-5
 MISS_BAND = 1e-4
 BLOCK = 512
-#: Sixteen megabytes of row numbers.
-MAX_BROADCAST_NODES = 2_000_000
+#: At most about 100 MB, as rows hold a few numbers each.
+MAX_BROADCAST_ROWS = 1_000_000
 _rng = np.random.default_rng(20)
 _FACTORS = (_rng.integers(0, 2**31, HASHES) * 2 + 1).astype(np.uint32)[:, None]
 _OFFSETS = _rng.integers(0, 2**32, HASHES).astype(np.uint32)[:, None]
@@ -231,15 +231,25 @@ def _compare_members(percent: int, rows: int, link: bool) -> Callable[[Iterator[
     return compare
 
 
+def _for_join(small: DataFrame) -> DataFrame:
+    """A stored table, sent to every executor if its size allows, so that the other side of a join stays in place."""
+    return F.broadcast(small) if small.count() <= MAX_BROADCAST_ROWS else small
+
+
 def _groups(placed: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """The members of the blocks ``low`` and ``high`` of each ``band`` and ``key``."""
-    return placed.join(sets.select("node", *columns), "node").groupBy("band", "key", "low", "high").agg(
+    """The members of the blocks ``low`` and ``high`` of each ``band`` and ``key``, from a stored table of places."""
+    return _for_join(placed).join(sets.select("node", *columns), "node").groupBy("band", "key", "low", "high").agg(
         F.collect_list(F.struct("node", "block", "component", *columns)).alias("members"))
 
 
-def _compare(placed: DataFrame, sets: DataFrame, percent: int, rows: int) -> DataFrame:
-    """Links between the blocks ``low`` and ``high`` of each ``band`` and ``key``, but none inside a ``component``."""
-    return _groups(placed, sets, "signature", "shingles").mapInArrow(_compare_members(percent, rows, True), "a long, b long")
+def _links(places: DataFrame, sets: DataFrame, percent: int, rows: int) -> DataFrame:
+    """Links between the blocks ``low`` and ``high`` of each ``band`` and ``key``, but none inside a ``component``.
+
+    Signatures are compared first: they rule out most candidates and are far smaller than their sets.
+    """
+    likely = _groups(stored(places, "places"), sets, "signature").mapInArrow(_compare_members(percent, rows, False), _PLACE)
+    return stored(_groups(stored(likely, "likely"), sets, "signature", "shingles").mapInArrow(
+        _compare_members(percent, rows, True), "a long, b long"), "links")
 
 
 def _block(count: str) -> Column:
@@ -286,7 +296,7 @@ def _components(nodes: DataFrame, texts: DataFrame, words: int, percent: int, ro
     """Components of similar candidates among ``nodes`` (``node``, ``bands``), whose ``texts`` are by ``node``."""
     members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = stored(members.groupBy("band", "key").count().filter("count > 1").drop("count"), "shared-bands")
-    members = stored(members.join(shared, ["band", "key"]), "members")
+    members = stored(members.join(_for_join(shared), ["band", "key"]), "members")
     hashes = [F.bit_xor(F.xxhash64("node", F.lit(salt))).alias(f"members_{salt}") for salt in (1, 2)]
     buckets = members.groupBy("band", "key").agg(
         F.count(F.lit(1)).alias("size"), F.min("node").alias("first"), *hashes)
@@ -295,18 +305,12 @@ def _components(nodes: DataFrame, texts: DataFrame, words: int, percent: int, ro
                      .select("bucket.*", "size", "first"), "bands")
     buckets = stored(members.join(buckets, ["band", "key"]), "candidates")
     wanted = stored(buckets.select("node").distinct(), "candidate-nodes")
-    if wanted.count() <= MAX_BROADCAST_NODES:
-        wanted = F.broadcast(wanted)  # else all texts would be shuffled to find a few
-    sets = stored(texts.join(wanted, "node")
+    sets = stored(texts.join(_for_join(wanted), "node")
                   .mapInArrow(_shingle_sets(words), "node long, signature binary, shingles binary"), "shingles")
-    links = stored(_compare(_with_first(buckets), sets, percent, rows), "first-links")
+    links = _links(_with_first(buckets), sets, percent, rows)
     components = connected_components(links)
-    # Most of these are ruled out by their signatures, which are far smaller than their sets.
-    apart = stored(_groups(_still_apart(buckets, components), sets, "signature").mapInArrow(
-        _compare_members(percent, rows, False), _PLACE), "apart")
-    if apart.isEmpty():
-        return components
-    return connected_components(links.union(_compare(apart, sets, percent, rows)))
+    more = _links(_still_apart(buckets, components), sets, percent, rows)
+    return components if more.isEmpty() else connected_components(links.union(more))
 
 
 def group_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -326,17 +330,18 @@ def group_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text"
 
     first = F.min(F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col("_row").alias("row")))
     sets = stored(docs.filter(F.col("_set").isNotNull()).groupBy("_set").agg(
-        F.min("_row").alias("node"), first.alias("first")), "sets")
+        F.min("_row").alias("node"), first.alias("first"), F.count(F.lit(1)).alias("copies")), "sets")
     by_node = docs.withColumnRenamed("_row", "node")
-    nodes = by_node.select("node", F.col("_bands").alias("bands")).join(sets, "node", "left_semi")
+    nodes = by_node.select("node", F.col("_bands").alias("bands")).join(_for_join(sets.select("node")), "node", "left_semi")
     texts = by_node.select("node", F.col(text).alias("text"))
     components = _components(nodes, texts, words, percent, rows)
     members = stored(sets.join(components, "node", "left").select(
-        "_set", "first", F.coalesce("component", "node").alias("component")), "members")
-    firsts = members.groupBy("component").agg(F.min("first").alias("of_all"))
+        "_set", "first", "copies", F.coalesce("component", "node").alias("component")), "members")
+    # Documents alone in their component need no row here, which leaves most of them where they are.
+    firsts = members.groupBy("component").agg(F.min("first").alias("of_all"), F.sum("copies").alias("size")).filter("size > 1")
     classes = stored(members.join(firsts, "component").select("_set", "of_all"), "classes")
     found = F.col("of_all").isNotNull()
-    return docs.join(classes, "_set", "left").select(
+    return docs.join(_for_join(classes), "_set", "left").select(
         *kept.columns, F.col("_size").alias("n_shingles"),
         F.when(found, F.col("of_all.key")).otherwise(F.col(key)).alias("component_id"),
         F.when(found, F.col("of_all.row") == F.col("_row")).otherwise(True).alias("is_first"))
