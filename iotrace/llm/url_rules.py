@@ -1,7 +1,7 @@
 """URL filter: a list of host and path rules, completed by rules mined from labelled URLs.
 
-FP-growth finds combinations of URL tokens that are frequent among the labelled
-URLs and almost always blocked. A mined rule is filed under its rarest token; a URL
+A rule is a URL token, or a combination of tokens found by FP-growth, with which
+labelled URLs are almost always blocked. A mined rule is filed under its rarest token; a URL
 is compared only with the rules filed under its own tokens.
 """
 
@@ -48,25 +48,37 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(words(host, "host:"), words(path, "path:")))
 
 
-def mine_rules(labelled: DataFrame, min_rows: int = 20, min_support: float = 0.001, min_confidence: float = 0.95) -> DataFrame:
-    """Token combinations that predict a block, from ``tokens`` and ``blocked``.
+def mine_rules(labelled: DataFrame, min_rows: int = 2, min_confidence: float = 0.95) -> DataFrame:
+    """Tokens and token combinations that predict a block, from ``tokens`` and ``blocked``.
 
-    A rule must fit at least ``min_support`` of the rows, and ``min_rows`` of them,
-    that are blocked. Returns ``tokens``, ``confidence`` and ``rarest``, the token that
-    the fewest rows have.
+    A rule must fit ``min_rows`` blocked rows, however many rows there are. Combinations
+    are sought among the tokens of blocked rows that no single token decides. Returns
+    ``tokens``, ``confidence`` and ``rarest``, the token that the fewest rows have.
     """
-    labelled = stored(labelled, "labelled-urls")
-    total = labelled.count()
+    labelled = stored(labelled.select("tokens", "blocked", F.monotonically_increasing_id().alias("row")), "labelled-urls")
+    words = labelled.select("row", "blocked", F.explode("tokens").alias("token"))
+    known = stored(words.groupBy("token").agg(F.count(F.lit(1)).alias("freq"), F.count_if("blocked").alias("n_blocked"))
+                   .filter(F.col("n_blocked") >= min_rows)
+                   .select("token", "freq", (F.col("n_blocked") / F.col("freq")).alias("confidence")), "url-tokens")
+    single = known.filter(F.col("confidence") >= min_confidence).select(
+        F.array("token").alias("tokens"), "confidence", F.col("token").alias("rarest"))
+    undecided = (words.filter("blocked").join(known, "token").groupBy("row")
+                 .agg(F.max("confidence").alias("best"), F.collect_list("token").alias("tokens"))
+                 .filter(F.col("best") < min_confidence).select(F.explode("tokens").alias("token")).distinct())
+    items = stored(words.join(stored(undecided, "undecided-tokens"), "token").groupBy("row", "blocked")
+                   .agg(F.collect_list("token").alias("tokens"))
+                   .select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(_BLOCKED)))
+                           .otherwise(F.col("tokens")).alias("items")), "url-items")
+    total = items.count()
     if not total:
-        return labelled.select("tokens", F.lit(0.0).alias("confidence"), F.lit("").alias("rarest"))
-    items = labelled.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(_BLOCKED)))
-                            .otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(minSupport=min(1.0, max(min_support, min_rows / total)), minConfidence=min_confidence).fit(items)
-    rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(_BLOCKED))).select(
+        return stored(single, "url-rules")
+    # Half a row less, so that rounding cannot ask for one more.
+    model = FPGrowth(minSupport=min(1.0, (min_rows - 0.5) / total), minConfidence=min_confidence).fit(items)
+    combined = model.associationRules.filter(F.col("consequent") == F.array(F.lit(_BLOCKED))).select(
         F.col("antecedent").alias("tokens"), "confidence")
-    rows_with = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return stored(rules.withColumn("token", F.explode("tokens")).join(rows_with, "token")
-                  .groupBy("tokens", "confidence").agg(F.min(F.struct("freq", "token"))["token"].alias("rarest")), "url-rules")
+    combined = (combined.withColumn("token", F.explode("tokens")).join(known.select("token", "freq"), "token")
+                .groupBy("tokens", "confidence").agg(F.min(F.struct("freq", "token"))["token"].alias("rarest")))
+    return stored(single.unionByName(combined), "url-rules")
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -231,6 +231,15 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(df.limit(0)).count() == 0
 
 
+def test_rare_blocked_hosts_are_blocked(spark):
+    # Made-up hosts. The list allows one with the word "casino", so only word pairs tell the others from it.
+    rare = [f"http://{host}/en/{host}{i}" for host in ("spam-farm.com", "cheap-pills.com", "casino-win.com") for i in range(2)]
+    allowed = [f"http://casino.example.net/en/{i}" for i in range(9)] + [f"http://plain.com/en/x{i}" for i in range(3000)]
+    df = spark.createDataFrame(list(enumerate(rare + allowed)), "page_id long, url string")
+    blocked = url_rules.judge_urls(df).filter("verdict = 'block'").collect()
+    assert sorted(row["url"] for row in blocked) == sorted(rare)
+
+
 def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     rows = [(i, prose(i // 2, 60), "en", "s", 1) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
