@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Names of the files that ``write_binary`` makes.
+WRITTEN = "part-*"
+
 
 def write_binary(df: DataFrame, content: str, path: str, ending: str, rows_per_file: int) -> None:
     """Write a binary column; ``ending``, one ASCII character, follows each row."""
@@ -18,9 +21,9 @@ def write_binary(df: DataFrame, content: str, path: str, ending: str, rows_per_f
      .option("lineSep", ending).option("maxRecordsPerFile", rows_per_file).text(path))
 
 
-def read_binary(spark: SparkSession, path: str) -> DataFrame:
-    """``path`` and ``content`` of every file."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
+def read_binary(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """``path`` and ``content`` of every file whose name fits the pattern ``names``."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", names).load(path).select("path", "content")
 
 
 def file_order(path: Column) -> Column:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from iotrace.llm.binary_files import file_order, read_binary, write_binary
+from iotrace.llm.binary_files import WRITTEN, file_order, read_binary, write_binary
 from iotrace.llm.byte_bpe import gather
 from iotrace.llm.token_counts import load_tokenizer
 from iotrace.session import fresh_dir
@@ -201,7 +201,8 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def describe_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``key``, ``start`` in the whole sequence, ``n_tokens`` and ``ids_crc32`` of every document, read from the files."""
-    found = read_binary(spark, path).mapInArrow(_described, "path string, key long, before long, n_tokens long, ids_crc32 long")
+    found = read_binary(spark, path, WRITTEN).mapInArrow(
+        _described, "path string, key long, before long, n_tokens long, ids_crc32 long")
     # One row per file of two million ids; only these are put in order by one task.
     earlier = Window.orderBy(file_order(F.col("path"))).rowsBetween(Window.unboundedPreceding, -1)
     files = found.groupBy("path").agg(F.sum("n_tokens").alias("ids")).select(

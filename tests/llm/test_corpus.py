@@ -194,6 +194,13 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert gaps[0] == (len(members[0]), len(members[1]) + 5) and sum(gaps[-1]) == len(data)
 
 
+def test_archives_of_any_name_are_read(spark, tmp_path):
+    for i, name in enumerate(("CC-MAIN-2020-00000.warc.gz", "part-0.warc.gz")):
+        (tmp_path / name).write_bytes(warc.pack_record(i, "u", b"page", None, "2020-01-01T00:00:00Z"))
+    (tmp_path / "_SUCCESS").touch()
+    assert sorted(row["page_id"] for row in warc.read_archives(spark, str(tmp_path)).collect()) == [0, 1]
+
+
 @pytest.mark.parametrize("limit", [decontamination.MAX_BROADCAST_BYTES, 0])
 def test_decontamination_finds_planted_passages(spark, limit):
     item, short = prose(21, 14), "Unique pair"
