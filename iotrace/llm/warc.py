@@ -1,7 +1,7 @@
 """Web archives (WARC 1.1): writing pages as records, and reading damaged archives.
 
-Every record is a gzip member of its own. The reader checks each member, header and
-payload digest. Where a check fails it searches for the next member or version line
+Every record is written as a gzip member of its own; members with many records are
+read as well. The reader checks each member, header and payload digest. Where a check fails it searches for the next member or version line
 from which a whole record can be read, goes on from there, and reports the bytes in
 between as a gap, so one bad byte costs one record and never goes unnoticed.
 """
@@ -12,7 +12,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -24,7 +24,8 @@ from iotrace.llm.storage import stored
 from iotrace.session import fresh_dir
 
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
-_START = re.compile(re.escape(_MEMBER) + b"|" + re.escape(_VERSION))
+_MEMBER_START, _VERSION_LINE = re.compile(re.escape(_MEMBER)), re.compile(re.escape(_VERSION))
+_START = re.compile(_MEMBER_START.pattern + b"|" + _VERSION_LINE.pattern)
 _STEP = 1 << 16
 #: Closes a member whose own last byte, the top byte of its size, is not zero.
 _EMPTY_MEMBER = zlib.compress(b"", wbits=31)
@@ -92,15 +93,24 @@ def pack_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     return member if member.endswith(b"\0") else member + _EMPTY_MEMBER
 
 
-def _inflate(data: memoryview, at: int) -> tuple[bytes, int]:
-    """A member's content and where it ends."""
+def _inflate(data: memoryview, at: int) -> tuple[bytes, int, Exception | None]:
+    """A member's content, where it ends, and what is wrong with it; then the content is what came before."""
     member, parts = zlib.decompressobj(wbits=31), []
     while not member.eof:
         if at >= len(data):
-            raise ValueError("member is cut off")
-        parts.append(member.decompress(data[at:at + _STEP]))
+            return b"".join(parts), at, ValueError("member is cut off")
+        before = member.copy()
+        try:
+            parts.append(member.decompress(data[at:at + _STEP]))
+        except zlib.error as error:
+            while True:
+                try:
+                    parts.append(before.decompress(data[at:at + 1]))
+                except zlib.error:
+                    return b"".join(parts), at, error
+                at += 1
         at = min(at + _STEP, len(data))
-    return b"".join(parts), at - len(member.unused_data)
+    return b"".join(parts), at - len(member.unused_data), None
 
 
 def _parse(data: bytes | memoryview, at: int) -> tuple[Record, int]:
@@ -129,28 +139,42 @@ def _parse(data: bytes | memoryview, at: int) -> tuple[Record, int]:
     return record, end + 4
 
 
-def _records_at(data: memoryview, at: int) -> tuple[list[Record], int]:
-    if bytes(data[at:at + 3]) != _MEMBER:
-        record, end = _parse(data, at)
-        return [record], end
-    content, end = _inflate(data, at)
-    found, inner = [], 0
-    while inner < len(content):
-        record, inner = _parse(content, inner)
-        found.append(Record(at, end - at, record.headers, record.block))
-    return found, end
+def _record_at(data: bytes | memoryview, at: int) -> tuple[list[Record], int]:
+    record, end = _parse(data, at)
+    return [record], end
 
 
-def read_records(content: bytes) -> Iterator[Record]:
-    """All whole records of an archive, compressed or not, and the gaps between them, in order."""
-    data, at, gap, problem = memoryview(content), 0, None, ""
+def _records_at(data: memoryview, at: int) -> tuple[list[Record], int]:
+    """The records of the member or version line at ``at``, with gaps where a member lost some, and where to go on."""
+    if bytes(data[at:at + 3]) != _MEMBER:
+        return _record_at(data, at)
+    content, end, fault = _inflate(data, at)
+    found = list(_scan(content, _VERSION_LINE, _record_at))
+    gaps = [record for record in found if record.problem]
+    if len(gaps) == len(found) and (fault or gaps):
+        raise fault or ValueError(gaps[0].problem)
+    if fault:
+        if not gaps:
+            if len(found) == 1 and isinstance(fault, zlib.error):
+                raise fault  # The damage can only be in this record.
+            found.append(Record(at, 0, problem=str(fault)))
+        # The damaged part may have run on into the next member.
+        following = _MEMBER_START.search(data, at + 1, end) or _START.search(data, end)
+        end = following.start() if following else len(data)
+    return [Record(at, end - at, record.headers, record.block, record.problem) for record in found], end
+
+
+def _scan(data: bytes | memoryview, start: re.Pattern[bytes],
+          read: Callable[[bytes | memoryview, int], tuple[list[Record], int]]) -> Iterator[Record]:
+    """What ``read`` finds from the beginning on; where it fails, a gap up to the next ``start`` at which it does not."""
+    at, gap, problem = 0, None, ""
     while at < len(data):
         try:
-            found, end = _records_at(data, at)
+            found, end = read(data, at)
         except (ValueError, zlib.error) as error:
             if gap is None:
                 gap, problem = at, str(error)
-            following = _START.search(data, at + 1)
+            following = start.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if gap is not None and found:
@@ -162,6 +186,14 @@ def read_records(content: bytes) -> Iterator[Record]:
         yield Record(gap, len(data) - gap, problem=problem)
 
 
+def read_records(content: bytes) -> Iterator[Record]:
+    """All whole records of an archive, compressed or not, and the gaps between them, in order.
+
+    Records of one member share its offset and length, as does a gap inside it.
+    """
+    return _scan(memoryview(content), _START, _records_at)
+
+
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 0,
                    records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write a record per row of ``page_id``, ``url`` and ``html``.

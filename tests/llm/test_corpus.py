@@ -194,6 +194,30 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert gaps[0] == (len(members[0]), len(members[1]) + 5) and sum(gaps[-1]) == len(data)
 
 
+def test_damaged_member_keeps_its_whole_records():
+    rng = random.Random(4)
+    plain = [gzip.decompress(warc.pack_record(i, "u", rng.randbytes(3000), None, "2020-01-01T00:00:00Z")) for i in range(5)]
+    after = warc.pack_record(9, "u", b"after", None, "2020-01-01T00:00:00Z")
+
+    def read(data):
+        found = list(warc.read_records(data))
+        return [int(r.headers["warc-record-id"][10:-1]) for r in found if not r.problem], sum(bool(r.problem) for r in found)
+
+    # Deliberately corrupted for the test: a payload, the end, the compressed bytes, the checksum.
+    wrong = bytearray(plain[2])
+    wrong[1500] ^= 255
+    assert read(gzip.compress(b"".join([*plain[:2], wrong, *plain[3:]])) + after) == ([0, 1, 3, 4, 9], 1)
+    for level in (0, 9):
+        member = gzip.compress(b"".join(plain), level)
+        assert read(member + after) == ([0, 1, 2, 3, 4, 9], 0)
+        assert read(member[:len(member) // 2]) == ([0, 1], 1)
+        assert read(member[:len(member) // 2] + after) == ([0, 1, 9], 1)
+        assert read(member[:-8] + b"checksum" + after) == ([0, 1, 2, 3, 4, 9], 1)
+    single = bytearray(gzip.compress(plain[0]))
+    single[-6] ^= 255
+    assert read(bytes(single) + after) == ([9], 1)
+
+
 def test_archives_of_any_name_are_read(spark, tmp_path):
     for i, name in enumerate(("CC-MAIN-2020-00000.warc.gz", "part-0.warc.gz")):
         (tmp_path / name).write_bytes(warc.pack_record(i, "u", b"page", None, "2020-01-01T00:00:00Z"))
