@@ -63,11 +63,11 @@ def _scan(words: Column, table: Column, buckets: int, lengths: list[int]) -> Col
         def confirmed(start: Column) -> Column:
             gram = F.array_join(F.slice(words, start + 1, length), " ")
             same = F.filter(bucket(start), lambda entry: entry["gram"] == gram)
-            return F.struct(start.alias("start"), F.lit(length).alias("length"),
-                            F.flatten(F.transform(same, lambda entry: entry["items"])).alias("items"))
+            # Windows are distinct, so at most one is the same; its items are empty if they have no id.
+            return F.struct(start.alias("start"), F.lit(length).alias("length"), F.get(same, F.lit(0))["items"].alias("items"))
 
         candidates = F.filter(window_starts(words, length), lambda start: bucket(start).isNotNull())
-        return F.filter(F.transform(candidates, confirmed), lambda hit: F.size(hit["items"]) > 0)
+        return F.filter(F.transform(candidates, confirmed), lambda hit: hit["items"].isNotNull())
 
     return F.concat(*[hits(length) for length in lengths])
 
@@ -94,7 +94,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 
     ``n_hit`` counts words inside any benchmark window, ``items`` lists the ids of
     the items found, as strings in ascending order, and ``spans`` the windows hit
-    as zero-based word ``start`` and ``length``. A null or wordless text has no
+    as zero-based word ``start`` and ``length``. An item without an id is found as
+    well, but not listed. A null or wordless text has no
     words and no hits; null and wordless items, and an empty benchmark, match
     nothing. Repeated rows are judged alike.
     """

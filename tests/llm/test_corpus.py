@@ -238,6 +238,14 @@ def test_decontamination_finds_planted_passages(spark, limit):
     assert decontamination.find_contamination(df, benchmark.limit(0)).filter("contamination.n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("limit", [decontamination.MAX_BROADCAST_BYTES, 0])
+def test_passages_of_items_without_id_are_found(spark, limit):
+    benchmark = spark.createDataFrame([(None, prose(21, 14)), (2, "unique pair")], "item_id long, text string")
+    df = spark.createDataFrame([(prose(22, 40) + " " + prose(21, 14),)], "text string")
+    found = decontamination.find_contamination(df, benchmark, max_broadcast_bytes=limit).first()["contamination"]
+    assert (found["n_hit"], found["items"], len(found["spans"])) == (14, [], 5)
+
+
 def test_quality_measures_and_verdicts(spark):
     good = [prose(i, 60) for i in range(60)]
     marks = [" ".join(w + "$$$" for w in prose(i, 60).split()) for i in range(6)]
