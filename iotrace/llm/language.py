@@ -94,14 +94,18 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Train on a bounded sample: ``SAMPLE_CHARS`` characters from anywhere in at most ``sample_documents`` texts.
 
     Rows without text or language are left out. Which texts are drawn follows from
-    their hashes, not from their order.
+    their hashes, not from their order. Copies of a text count once, with the language
+    that most of them have.
     """
     drawn = F.xxhash64(F.col(text), F.lit("language sample"))
     last = F.greatest(F.char_length(text) - SAMPLE_CHARS, F.lit(0)) + 1
-    sample = (labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
-              .select(drawn.alias("drawn"), F.substring(F.col(text), F.pmod(drawn, last).cast("int") + 1, F.lit(SAMPLE_CHARS))
-                      .alias("text"), F.col(lang).alias("lang"))
-              .orderBy("drawn", "text", "lang").limit(sample_documents).collect())
+    rows = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        drawn.alias("drawn"), F.substring(F.col(text), F.pmod(drawn, last).cast("int") + 1, F.lit(SAMPLE_CHARS)).alias("text"),
+        F.col(lang).alias("lang"))
+    # Only hashes are moved to find the last one drawn.
+    highest = rows.select("drawn").distinct().orderBy("drawn").limit(sample_documents).agg(F.max("drawn")).first()[0]
+    sample = (rows.filter(F.col("drawn") <= F.lit(highest)).groupBy("drawn")
+              .agg(F.min("text").alias("text"), F.mode("lang", True).alias("lang")).orderBy("drawn").collect())
     return LanguageModel.fit([row["text"] for row in sample], [row["lang"] for row in sample], **settings)
 
 

@@ -135,6 +135,13 @@ def test_language_is_learnt_and_odd_texts_are_undetermined(spark, docs):
     assert {row["lang_pred"] for row in language.identify_language(docs, unlabelled).collect()} == {"und"}
 
 
+def test_language_sample_draws_copies_once(spark, monkeypatch):
+    monkeypatch.setattr(language.LanguageModel, "fit", lambda texts, languages: dict(zip(texts, languages, strict=True)))
+    rows = [(prose(i, 9), "aa" if copy else "bb") for i in range(10) for copy in range(30)]
+    sample = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample_documents=10)
+    assert sample == {prose(i, 9): "aa" for i in range(10)}
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
