@@ -18,6 +18,7 @@ from iotrace.llm.expressions import SPACE, covered, let, split_words, window_has
 from iotrace.llm.storage import stored
 
 REPEAT_WINDOW = 8
+WORD_BLOCK = 2000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 KEEP_ABOVE = 0.5
@@ -57,11 +58,18 @@ def _repeated_words(words: Column) -> Column:
     return let(hashes, count).cast("long")
 
 
+def _distinct_words(words: Column) -> Column:
+    """Distinct words of each block, added up: long texts repeat common words anyway, so they are judged in blocks."""
+    last = F.floor((F.size(words) - 1) / WORD_BLOCK).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), F.lit(0).cast("long"), lambda n, i: n + F.size(
+        F.array_distinct(F.slice(words, i * WORD_BLOCK + 1, F.lit(WORD_BLOCK)))))
+
+
 def _measures(text: Column) -> Column:
     def of_words(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.size(F.array_distinct(words)).cast("long").alias("n_distinct_words"),
+            _distinct_words(words).alias("n_distinct_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
             _repeated_words(words).alias("n_repeat_words"))
 
@@ -88,8 +96,7 @@ def _votes(m: Column) -> Column:
         "upper_share": share(m["n_upper"], words["word_chars"]),
         "shouts_per_word": share(m["n_shouts"], words["n_words"]),
         "repeated_share": share(words["n_repeat_words"], words["n_words"]),
-        # Long texts repeat common words anyway, so only short ones can be judged by this.
-        "duplicate_word_share": F.when(words["n_words"] < 2000, 1 - share(words["n_distinct_words"], words["n_words"])),
+        "duplicate_word_share": 1 - share(words["n_distinct_words"], words["n_words"]),
         "duplicate_line_share": share(lines["n_dup_lines"], lines["n_lines"]),
     }
     vote = lambda value, good, bad: F.when(value <= good, 1).when(value >= bad, -1).otherwise(0)

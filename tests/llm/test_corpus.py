@@ -265,6 +265,14 @@ def test_quality_measures_and_verdicts(spark):
     assert quality.judge_quality(df.limit(0)).count() == 0
 
 
+def test_few_words_in_changing_order_are_bad_at_every_length(spark):
+    rule = [name for name, _, _ in quality.RULES].index("duplicate_word_share")
+    texts = [" ".join(random.Random(n).choices(words, k=n)) for n in (1999, 2000, 9000)
+             for words in (WORDS, [f"word{i}" for i in range(3000)])]
+    rows = quality.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [row["quality_votes"][rule] for row in rows] == [-1, 1] * 3
+
+
 def test_url_rules(spark):
     urls = ["https://A.Example.NET/de/1?x", "http://m.example.net/en/2", "x://b.example.com/de/#t", "http://c.org/fr/", None, "bad",
             "http://net/", "http://planet/"] + [f"http://www.casino-{i}.example.com/en/{i}" for i in range(40)]
