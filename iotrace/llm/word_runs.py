@@ -14,7 +14,7 @@ text, so texts are known by their hash, and copies share their runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -156,20 +156,24 @@ def text_runs(texts: DataFrame) -> DataFrame:
                 "start", "period", (F.col("end") - F.col("start")).alias("length")))).alias("runs")))
 
 
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the text without repeated words, from the text in the last column and the runs before it."""
-    for batch in batches:
-        texts = []
-        for text, runs in zip(batch.column(batch.num_columns - 1).to_pylist(), batch.column("runs").to_pylist(), strict=True):
-            words = (text or "").encode().split()
-            if runs:
-                depth = np.zeros(len(words) + 1, np.int64)
-                for run in runs:
-                    depth[run["start"] + run["period"]] += 1
-                    depth[run["start"] + run["length"]] -= 1
-                words = [word for word, covered in zip(words, np.cumsum(depth)[:-1].tolist(), strict=True) if not covered]
-            texts.append(b" ".join(words).decode())
-        yield batch.select(range(batch.num_columns - 1)).append_column("collapsed", pa.array(texts, pa.string()))
+def _collapse(text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the text without the words that its runs repeat."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for whole, runs in zip(batch.column(text).to_pylist(), batch.column("runs").to_pylist(), strict=True):
+                words = (whole or "").encode().split()
+                if runs:
+                    depth = np.zeros(len(words) + 1, np.int64)
+                    for run in runs:
+                        depth[run["start"] + run["period"]] += 1
+                        depth[run["start"] + run["length"]] -= 1
+                    words = [word for word, covered in zip(words, np.cumsum(depth)[:-1].tolist(), strict=True) if not covered]
+                texts.append(b" ".join(words).decode())
+            yield batch.append_column("collapsed", pa.array(texts, pa.string()))
+
+    return collapse
 
 
 def find_repeats(df: DataFrame, text: str = "text") -> DataFrame:
@@ -183,10 +187,10 @@ def find_repeats(df: DataFrame, text: str = "text") -> DataFrame:
     """
     kept = [name for name in df.columns if name not in ("runs", "collapsed")]
     runs = stored(text_runs(df.select(F.col(text).alias("text"))), "word-runs")
-    rows = df.select(*kept, F.col(text).alias("_text")).withColumn("_hash", F.sha2("_text", 256))
-    rows = rows.join(runs.withColumnRenamed("text_hash", "_hash"), "_hash", "left").select(
-        *kept, F.coalesce("runs", F.array().cast(RUNS)).alias("runs"), "_text")
-    return rows.mapInArrow(_collapse, rows.withColumn("collapsed", F.lit("")).drop("_text").schema)
+    rows = df.select(*kept).withColumn("_hash", F.sha2(text, 256)).join(
+        runs.withColumnRenamed("text_hash", "_hash"), "_hash", "left").select(
+        *kept, F.coalesce("runs", F.array().cast(RUNS)).alias("runs"))
+    return rows.mapInArrow(_collapse(text), rows.withColumn("collapsed", F.lit("")).schema)
 
 
 def strongest_run(runs: Column) -> Column:
