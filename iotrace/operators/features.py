@@ -32,8 +32,9 @@ def clean_trace_rows(canonical: DataFrame, subset: list[str] | None = None) -> D
     return canonical.select(*kept).where(_all_not_null(subset or [c for c in kept if c in CLEAN_COLUMNS]))
 
 
-def feature_table(clean: DataFrame, write_opcode: int = WRITE_OPCODE, read_opcode: int = READ_OPCODE) -> DataFrame:
-    """Lineage, the 19 features in vector order, then the label.
+def feature_table(clean: DataFrame, write_opcode: int = WRITE_OPCODE, read_opcode: int = READ_OPCODE,
+                  keep: list[str] = ()) -> DataFrame:
+    """Lineage, the 19 features in vector order, then the label and columns to ``keep``.
 
     Rows whose log feature is undefined (offset or size of -1 or less) are
     kept with a null there; ``rejected_feature_rows`` lists them.
@@ -42,7 +43,7 @@ def feature_table(clean: DataFrame, write_opcode: int = WRITE_OPCODE, read_opcod
     return clean.select(
         *LINEAGE,
         *[derived[f].alias(f) if f in derived else F.col(f) for f in FEATURES],
-        "label",
+        "label", *keep,
     )
 
 

@@ -19,14 +19,15 @@ from iotrace.streaming import jobs
 from tests.conftest import data_dir
 
 
-def put_recording(root, recording_id: int, trace: pd.DataFrame | None, sidecar: bool = True, age_days: int = 0) -> None:
+def put_recording(root, recording_id: int, trace: pd.DataFrame | None, sidecar: bool = True, age_days: int = 0,
+                  victim: str = "Set 1") -> None:
     folder = root / "Benign" / str(recording_id)
     folder.mkdir(parents=True, exist_ok=True)
     if trace is not None:
         trace.to_parquet(folder / f"recording_{recording_id}.parquet")
     if sidecar:
         path = folder / f"recording_{recording_id}_metadata.json"
-        path.write_text(json.dumps({"Victim Data": "Set 1"}))
+        path.write_text(json.dumps({"Victim Data": victim}))
         then = time.time() - 86400 * age_days
         os.utime(path, (then, then))
 
