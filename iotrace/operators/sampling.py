@@ -37,9 +37,13 @@ def stratified_sample(
 ) -> DataFrame:
     """Keep each row with the probability of its class (one fraction for all by default).
 
-    A Bernoulli draw per row, so the class mix is preserved rather than rebalanced.
+    A Bernoulli draw per row, so the class mix is preserved rather than rebalanced. Rows
+    with one key are copies of each other; they are numbered, so that each has a draw of
+    its own.
     """
-    return df.where(uniform01(SAMPLE_PURPOSE, seed, *key) < _fraction_for(label, fraction))
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    return df.withColumn("_copy", copy).where(
+        uniform01(SAMPLE_PURPOSE, seed, *key, "_copy") < _fraction_for(label, fraction)).drop("_copy")
 
 
 def with_split(

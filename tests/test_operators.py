@@ -196,3 +196,10 @@ def test_pct_rounds_halves_away_from_zero(spark):
     df = spark.createDataFrame([(1, 8), (1, 3), (2, 3), (0, 5)], "part long, whole long")
     got = [r[0] for r in df.select(summaries.pct_2dp("part", "whole")).collect()]
     assert got == [12.5, 33.33, 66.67, 0.0]
+
+
+def test_copies_of_a_row_are_drawn_one_by_one(spark):
+    df = spark.range(500).selectExpr("id AS recording_id", "id AS row_index", "id % 2 AS label")
+    kept = sampling.stratified_sample(df.unionAll(df), 0.5).groupBy("recording_id").count().collect()
+    copies = [sum(row["count"] == n for row in kept) for n in (1, 2)]
+    assert 200 < copies[0] < 300 and 85 < copies[1] < 165
