@@ -21,10 +21,12 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ _HEADER = struct.Struct("<4sQQQQ")
 _STEP = 512
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 2_000_000
-MAX_WORDS = 300_000
+#: A worker forgets its words once it knows more than these, some 200 MB.
+MAX_WORDS = 1_000_000
 
 
 def pack_block(keys: list[int | None], documents: list[np.ndarray]) -> bytes:
@@ -121,7 +124,8 @@ class WordEncoder:
     any space that follows another character, and its ids are those of its parts.
     """
 
-    _RUN = re.compile(r"\s ")
+    #: White space of any kind before a space.
+    _RUN = r"[\x09-\x0D\x1C-\x1F\x{85}\p{Z}] "
 
     def __init__(self, tokenizer: str):
         self._tokenizer = load_tokenizer(tokenizer)
@@ -131,37 +135,61 @@ class WordEncoder:
         self._known: dict[str, int] = {}
         self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
 
-    def _parts(self, text: str) -> list[str]:
-        if self._RUN.search(text):
-            return re.split(r"(?<=\S)(?= )", text)
-        first, *others = text.split(" ")
-        return [first, *[f" {part}" for part in others]]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._known) > MAX_WORDS:
-            self._forget()
-        parts = [self._parts(text) for text in texts]
-        new = list(set(chain.from_iterable(parts)).difference(self._known))
+    def _numbers(self, parts: list[str]) -> np.ndarray:
+        """Places of distinct parts in the table of what has been encoded."""
+        new = [part for part in parts if part not in self._known]
         ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
         self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, ids), np.int64)])
-        starts, found = np.cumsum(self._sizes) - self._sizes, []
-        for of_text in parts:
-            used = np.array(list(map(self._known.__getitem__, of_text)), np.int64)
-            found.append(gather(self._ids, starts[used], self._sizes[used]))
-        return found
+        return np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))
+
+    def _looked_up(self, parts: pa.Array, before: str = "") -> np.ndarray:
+        words = parts.dictionary_encode()
+        return self._numbers([before + word for word in words.dictionary.to_pylist()])[words.indices.to_numpy()]
+
+    def _joined(self, used: np.ndarray, parts: np.ndarray) -> list[np.ndarray]:
+        """Ids of texts with so many parts each, at least one."""
+        sizes = self._sizes[used]
+        ids = gather(self._ids, (np.cumsum(self._sizes) - self._sizes)[used], sizes)
+        return np.split(ids, np.cumsum(np.add.reduceat(sizes, np.cumsum(parts) - parts))[:-1])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; none for null."""
+        if len(self._known) > MAX_WORDS:
+            self._forget()
+        texts = pc.fill_null(texts, "")
+        found = np.empty(len(texts), object)
+        spaced = pc.match_substring_regex(texts, self._RUN).to_numpy(zero_copy_only=False)
+        plain, odd = np.flatnonzero(~spaced), np.flatnonzero(spaced)
+        if len(plain):
+            words = pc.split_pattern(texts.take(pa.array(plain)), " ")
+            parts = words.value_lengths().to_numpy().astype(np.int64)
+            first = np.cumsum(parts) - parts
+            used = self._looked_up(words.flatten(), " ")
+            used[first] = self._looked_up(words.flatten().take(pa.array(first)))
+            found[plain] = np.fromiter(self._joined(used, parts), object, len(plain))
+        if len(odd):
+            cut = [re.split(r"(?<=\S)(?= )", text) for text in texts.take(pa.array(odd)).to_pylist()]
+            used = self._looked_up(pa.array(chain.from_iterable(cut), pa.string()))
+            found[odd] = np.fromiter(self._joined(used, np.fromiter(map(len, cut), np.int64)), object, len(odd))
+        return list(found)
+
+
+@lru_cache(maxsize=1)
+def _word_encoder(tokenizer: str) -> WordEncoder:
+    """One encoder per Python worker, so that its tasks share what they have encoded."""
+    return WordEncoder(tokenizer)
 
 
 def _encoder(tokenizer: str, end_id: int, block_ids: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, documents, total, encoder = [], [], 0, WordEncoder(tokenizer)
+        keys, documents, total, encoder = [], [], 0, _word_encoder(tokenizer)
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
+            for first in range(0, batch.num_rows, 4096):
+                part = batch.slice(first, 4096)
                 keys += part.column("key").to_pylist()
-                encoded = encoder.encode([text or "" for text in part.column("text").to_pylist()])
-                documents += [np.append(ids, np.uint32(end_id)) for ids in encoded]
+                documents += [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(part.column("text"))]
                 total += sum(map(len, documents[-part.num_rows:]))
                 if total >= block_ids:
                     yield pa.record_batch({"block": pa.array([pack_block(keys, documents)], pa.binary())})
