@@ -5,9 +5,10 @@ consecutive words of a benchmark item (the whole item if it is shorter) is put
 into a hash set; every window of every document is looked up there and a hit is
 confirmed word by word.
 
-A set of at most ``max_broadcast_bytes`` of text is sent to all tasks as a
-constant, and the documents are scanned in one pass without a shuffle. A larger
-one is joined by window hash instead.
+While all windows take at most ``max_broadcast_bytes``, about seven times the text of
+the benchmark, they are sent to all tasks as a constant, and the documents are scanned
+in one pass without a shuffle. Of a larger set only one bit per hash is sent. Windows of
+documents whose bit is set, nearly all of them true hits, are joined with the set.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from iotrace.llm.expressions import covered, let, lower_ascii, split_words, wind
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
 MAX_BROADCAST_BYTES = 8_000_000
+#: Bits of the filter for large sets: 16 for each window, and no more than 16 MB.
+BITS_PER_WINDOW, MAX_BITS = 16, 1 << 27
 _ENTRIES = "array<array<struct<gram:string,items:array<string>>>>"
 
 
@@ -72,16 +75,33 @@ def _scan(words: Column, table: Column, buckets: int, lengths: list[int]) -> Col
     return F.concat(*[hits(length) for length in lengths])
 
 
-def _joined_hits(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """Rows of ``docs`` (``_row``, ``_words``) with their hits, found by a join on the window hash."""
+def _hash_bits(windows: DataFrame, bits: int) -> Column:
+    """A constant array of 64-bit numbers that has, for each window, the bit of its hash modulo ``bits`` set."""
+    bit = F.pmod("hash", F.lit(bits))
+    one = F.expr(f"shiftleft(1L, cast(pmod(hash, {bits}L) % 64 as int))")
+    filled = windows.groupBy(F.floor(bit / 64).alias("place")).agg(F.bit_or(one).alias("bits")).collect()
+    numbers = ["0"] * (bits // 64)
+    for row in filled:
+        numbers[row["place"]] = str(row["bits"])
+    return F.from_json(F.lit(f"[{','.join(numbers)}]"), "array<bigint>")
+
+
+def _joined_hits(docs: DataFrame, windows: DataFrame, lengths: list[int], total: int) -> DataFrame:
+    """Rows of ``docs`` (``_row``, ``_words``) with their hits; only windows that pass the filter are moved."""
     words = F.col("_words")
+    bits = min(MAX_BITS, 64 << (BITS_PER_WINDOW * total // 64).bit_length())
+
+    def spans_of(length: int, table: Column) -> Column:
+        def is_set(start: Column) -> Column:
+            bit = F.pmod(window_hash(words, start, length), F.lit(bits))
+            place = F.get(table, F.floor(bit / 64).cast("int"))
+            return F.getbit(place, (bit % 64).cast("int")) == 1
 
-    def spans_of(length: int) -> Column:
-        return F.transform(window_starts(words, length), lambda start: F.struct(
+        return F.transform(F.filter(window_starts(words, length), is_set), lambda start: F.struct(
             start.alias("start"), window_hash(words, start, length).alias("hash"),
             F.array_join(F.slice(words, start + 1, length), " ").alias("gram")))
 
-    spans = F.concat(*[spans_of(length) for length in lengths])
+    spans = let(_hash_bits(windows, bits), lambda table: F.concat(*[spans_of(length, table) for length in lengths]))
     found = (docs.select("_row", F.explode(spans).alias("span")).select("_row", "span.*")
              .join(windows, ["hash", "gram"])
              .groupBy("_row").agg(F.collect_list(F.struct("start", "length", "items")).alias("_hits")))
@@ -97,8 +117,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     as zero-based word ``start`` and ``length``. An item without an id is found as
     well, but not listed. A null or wordless text has no
     words and no hits; null and wordless items, and an empty benchmark, match
-    nothing. Repeated rows are judged alike.
+    nothing. Repeated rows are judged alike. A column called ``contamination`` is replaced.
     """
+    docs = docs.drop("contamination")
     windows = benchmark_windows(benchmark, window)
     sizes = windows.groupBy("length").agg(
         F.count(F.lit(1)).alias("windows"),
@@ -123,7 +144,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
             _words(F.col(text)), lambda words: let(
                 _scan(words, table, buckets, lengths), lambda hits: summary(words, hits)))))
     keyed = docs.withColumns({"_row": F.expr("uuid()"), "_words": _words(F.col(text))}).checkpoint()
-    return (_joined_hits(keyed, windows, lengths)
+    return (_joined_hits(keyed, windows, lengths, total)
             .withColumn("contamination", summary(F.col("_words"), F.coalesce("_hits", none)))
             .select(*docs.columns, "contamination"))
 

@@ -52,8 +52,10 @@ def mine_rules(labelled: DataFrame, min_rows: int = 2, min_confidence: float = 0
     """Tokens and token combinations that predict a block, from ``tokens`` and ``blocked``.
 
     A rule must fit ``min_rows`` blocked rows, however many rows there are. Combinations
-    are sought among the tokens of blocked rows that no single token decides. Returns
-    ``tokens``, ``confidence`` and ``rarest``, the token that the fewest rows have.
+    are sought among the tokens of blocked rows that no single token decides. Of tokens
+    that occur in the same rows only one is used, since every rule with one of them holds
+    with any other. Returns ``tokens``, ``confidence`` and ``rarest``, the token that the
+    fewest rows have.
     """
     labelled = stored(labelled.select("tokens", "blocked", F.monotonically_increasing_id().alias("row")), "labelled-urls")
     words = labelled.select("row", "blocked", F.explode("tokens").alias("token"))
@@ -65,7 +67,12 @@ def mine_rules(labelled: DataFrame, min_rows: int = 2, min_confidence: float = 0
     undecided = (words.filter("blocked").join(known, "token").groupBy("row")
                  .agg(F.max("confidence").alias("best"), F.collect_list("token").alias("tokens"))
                  .filter(F.col("best") < min_confidence).select(F.explode("tokens").alias("token")).distinct())
-    items = stored(words.join(stored(undecided, "undecided-tokens"), "token").groupBy("row", "blocked")
+    used = stored(words.join(stored(undecided, "undecided-tokens"), "token"), "undecided-rows")
+    row = F.xxhash64("row")
+    same_rows = (used.groupBy("token").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(row).alias("mix"),
+                                           F.sum(F.pmod(row, F.lit(2**31))).alias("total"))
+                 .groupBy("rows", "mix", "total").agg(F.min("token").alias("token")))
+    items = stored(used.join(same_rows.select("token"), "token").groupBy("row", "blocked")
                    .agg(F.collect_list("token").alias("tokens"))
                    .select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(_BLOCKED)))
                            .otherwise(F.col("tokens")).alias("items")), "url-items")
