@@ -85,13 +85,13 @@ def score_groups(scored: DataFrame, label: str = "label", score: str = "score")
     )
 
 
-def _areas_from_walk(walk: DataFrame) -> DataFrame:
-    """ROC and PR areas from groups carrying p, n and the totals before them."""
+def _areas_from_walk(walk: DataFrame, by: list[str] = ()) -> DataFrame:
+    """ROC and PR areas, one for each value of ``by``, from groups carrying p, n and the totals before them."""
     tp_before, fp_before = F.col("before_p"), F.col("before_n")
     tp, fp = tp_before + F.col("p"), fp_before + F.col("n")
     prec = tp.cast("double") / (tp + fp)
     prev = F.when((tp_before + fp_before) > 0, tp_before.cast("double") / (tp_before + fp_before)).otherwise(prec)
-    sums = walk.agg(
+    sums = walk.groupBy(*by).agg(
         F.sum("p").alias("P"),
         F.sum("n").alias("N"),
         F.sum(F.col("n").cast("double") * (tp_before + F.col("p") / 2.0)).alias("roc_num"),
@@ -99,7 +99,7 @@ def _areas_from_walk(walk: DataFrame) -> DataFrame:
     )
     P, N = F.col("P"), F.col("N")
     return sums.select(
-        F.when((P > 0) & (N > 0), F.col("roc_num") / (P.cast("double") * N)).alias("auc_roc"),
+        *by, F.when((P > 0) & (N > 0), F.col("roc_num") / (P.cast("double") * N)).alias("auc_roc"),
         F.when(P > 0, F.col("pr_num") / P).alias("auc_pr"),
     )
 
@@ -135,6 +135,33 @@ def binned_areas(scored: DataFrame, label: str = "label", score: str = "score",
     return _areas_from_walk(walk)
 
 
+def curve_summary(scored: DataFrame, by: str, steps: int = 500) -> DataFrame:
+    """At most ``2 * steps`` points per value of ``by`` that stand for its score distribution: ``score``, ``p`` and ``n``.
+
+    Neighbouring scores share a point as long as it holds no more than one part in
+    ``steps`` of the positives and of the negatives, beside one score that may hold any
+    number. Points of many summaries can be put together; a ROC area over them is off by
+    about one part in ``steps``, whatever the distribution.
+    """
+    groups = scored.where(F.col("score").isNotNull()).groupBy(by, "score").agg(
+        F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n"))
+    walk = exclusive_prefix_sums(groups, [F.col(by), F.col("score").desc()], ["p", "n"])
+    totals = walk.groupBy(by).agg(*[f(c).alias(name) for c in ("p", "n") for f, name in (
+        (F.sum, f"total_{c}"), (lambda v: F.min(f"before_{v}"), f"first_{c}"))])
+    step = lambda c: F.floor(steps * (F.col(f"before_{c}") - F.col(f"first_{c}")) / F.greatest(F.col(f"total_{c}"), F.lit(1)))
+    return (walk.join(totals, by).groupBy(by, step("p").alias("step_p"), step("n").alias("step_n"))
+            .agg(F.max_by("score", F.col("p") + F.col("n")).alias("score"), F.sum("p").alias("p"), F.sum("n").alias("n"))
+            .select(by, "score", "p", "n"))
+
+
+def summary_areas(points: DataFrame, by: str) -> DataFrame:
+    """ROC and PR areas for each value of ``by`` from the points of summaries, which are few."""
+    earlier = Window.partitionBy(by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    groups = points.groupBy(by, "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
+    return _areas_from_walk(groups.withColumns({
+        f"before_{c}": F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("p", "n")}), [by])
+
+
 def alert_thresholds(scored: DataFrame, limits: tuple[float, ...] = (0.001, 0.01, 0.05), label: str = "label",
                      score: str = "score") -> DataFrame:
     """Per limit the lowest score from which alerts hit at most that share of the benign rows, and what they find.
