@@ -27,11 +27,6 @@ def resolve_aliases(columns: list[str], canonical: str) -> list[str]:
     return [a for a in TRACE_ALIASES[canonical] if a in columns]
 
 
-def missing_trace_columns(columns: list[str]) -> list[str]:
-    """Canonical trace columns with no spelling among ``columns``."""
-    return [c for c in TRACE_COLUMNS if not resolve_aliases(columns, c)]
-
-
 def canonical_columns(schema: T.StructType, lineage: dict[str, Column] | None = None) -> list[Column]:
     """Projection list that maps a trace schema onto the canonical columns.
 
@@ -82,11 +77,6 @@ def canonical_trace(traces: list[DataFrame], admitted: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def canonical_trace_sql(admitted_cte: str) -> str:
-    """Reference SQL for the canonical trace, given a CTE list defining ``admitted``."""
-    return "WITH " + admitted_cte + ",\n" + CANONICAL_CTE + "\nSELECT * FROM canonical"
-
-
 # Reference SQL body (DuckDB) of the canonical trace over the two tables.
 CANONICAL_CTE = r"""
 canonical AS (

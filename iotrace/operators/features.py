@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,11 +70,6 @@ def feature_vectors(features: DataFrame, feature_cols: list[str] = FEATURES) ->
     )
 
 
-def with_vector(df: DataFrame, feature_cols: list[str] = FEATURES, output: str = "features") -> DataFrame:
-    """Attach an ML vector column built from the feature columns, JVM-side."""
-    return df.withColumn(output, array_to_vector(feature_array(feature_cols)))
-
-
 # Reference SQL (DuckDB) for cleaning and features, given a ``canonical`` CTE.
 CLEAN_CTE = r"""
 clean AS (

@@ -196,12 +196,3 @@ def best_parameters(spark: SparkSession, results: list[dict]) -> DataFrame:
         rows.append((r["family"], r["candidate"], *vals, float(r["mean_auc"])))
     cols = ", ".join(f"{c} {t}" for c, t in PARAMETER_COLUMNS.values())
     return spark.createDataFrame(rows, f"family string, candidate int, {cols}, mean_auc double")
-
-
-def settings_of(best_row: dict) -> dict:
-    """Classifier settings from a best-parameters row."""
-    out = {}
-    for key, (col, _) in PARAMETER_COLUMNS.items():
-        if best_row.get(col) is not None:
-            out[key] = best_row[col]
-    return out
