@@ -111,6 +111,16 @@ def exact_areas(scored: DataFrame, label: str = "label", score: str = "score", n
     return _areas_from_walk(walk)
 
 
+def areas_by(scored: DataFrame, by: list[str]) -> DataFrame:
+    """Exact ROC and PR areas for each combination of the columns ``by``."""
+    groups = scored.where(F.col("score").isNotNull()).groupBy(*by, "score").agg(
+        F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n"))
+    walk = exclusive_prefix_sums(groups, [*map(F.col, by), F.col("score").desc()], ["p", "n"])
+    firsts = walk.groupBy(*by).agg(F.min("before_p").alias("first_p"), F.min("before_n").alias("first_n"))
+    return _areas_from_walk(walk.join(firsts, by).withColumns({
+        f"before_{c}": F.col(f"before_{c}") - F.col(f"first_{c}") for c in ("p", "n")}), by)
+
+
 def binned_areas(scored: DataFrame, label: str = "label", score: str = "score", bins: int = 1000,
                  relative_error: float = 1e-4) -> DataFrame:
     """One row: ROC and PR areas over at most ``bins`` quantile thresholds of the score.

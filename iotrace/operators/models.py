@@ -130,9 +130,13 @@ def fit(family: str, train: DataFrame, settings: dict | None = None, feature_col
     return _capture_history(FittedModel(family, model, used, list(feature_cols)))
 
 
+def score_source(family: str) -> str:
+    """The column of a fitted model's output whose second element is the score."""
+    return "rawPrediction" if family in MARGIN_FAMILIES else "probability"
+
+
 def score_column(family: str):
-    col = "rawPrediction" if family in MARGIN_FAMILIES else "probability"
-    return vector_to_array(F.col(col))[1]
+    return vector_to_array(F.col(score_source(family)))[1]
 
 
 def prediction_from_score(family: str, score) -> object:
@@ -174,8 +178,7 @@ def model_dir(root: str, name: str) -> str:
 
 
 def _fold_auc(family: str, model: PipelineModel, held_out: DataFrame) -> float:
-    raw = "rawPrediction" if family in MARGIN_FAMILIES else "probability"
-    ev = BinaryClassificationEvaluator(rawPredictionCol=raw, labelCol="label", metricName="areaUnderROC", numBins=0)
+    ev = BinaryClassificationEvaluator(rawPredictionCol=score_source(family), labelCol="label", metricName="areaUnderROC", numBins=0)
     return float(ev.evaluate(model.transform(held_out)))
 
 

@@ -7,12 +7,18 @@ operators to exact reference values; model jobs reuse the same operators.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iotrace.operators import metrics as met
-from iotrace.operators.features import usable_rows
+from iotrace.operators.canonical import CANONICAL_CTE, normalise_trace
+from iotrace.operators.delays import detection_delays
+from iotrace.operators.features import USABLE_CTE, clean_trace_rows, feature_table, usable_rows
+from iotrace.operators.intervals import metric_intervals as intervals
 from iotrace.plans import tracework as tw
+from iotrace.sources import tables
 
 SCORER_NAME = "write_read_ratio"
 
@@ -59,6 +65,24 @@ def evaluate_scorer(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def metric_intervals(spark: SparkSession, root: str, level: float = 0.95, seed: int = 42) -> DataFrame:
+    """Each headline metric of the scorer with an interval that allows for recordings' operations being alike."""
+    rows = usable_rows(tw.feature_rows(spark, root))
+    ratio = F.col("write_read_ratio")
+    scored = rows.select("recording_id", "label", ratio.alias("score"), (ratio >= 0.5).cast("long").alias("prediction")).persist()
+    try:
+        return intervals(spark, scored, level=level, seed=seed)
+    finally:
+        scored.unpersist()
+
+
+def detection_delay(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """How long each malicious process of any recording works before the scorer raises an alert on it."""
+    every = reduce(DataFrame.union, map(normalise_trace, tables.trace_tables(spark, root)))
+    rows = usable_rows(feature_table(clean_trace_rows(every))).dropDuplicates(["recording_id", "row_index"])
+    return detection_delays(rows.withColumn("alert", F.col("write_read_ratio") >= threshold))
+
+
 # Reference SQL (DuckDB): the scorer over the usable rows, then each metric.
 _SCORED = (
     tw._FEATURE_CTES
@@ -93,3 +117,25 @@ FROM (
   ) ON fp <= max_false_share * (SELECT COUNT(*) FROM scored WHERE label = 0)
   GROUP BY max_false_share
 )""")
+
+DETECTION_DELAY_SQL = "WITH admitted AS (SELECT recording_id FROM trace_v1 UNION SELECT recording_id FROM trace_v2),\n" + (
+    CANONICAL_CTE + ",\n" + USABLE_CTE) + """,
+operations AS (SELECT DISTINCT ON (recording_id, row_index) * FROM usable),
+onsets AS (
+  SELECT recording_id, process_id, COUNT(*) AS malicious, MIN(ts) AS onset
+  FROM operations WHERE label = 1 GROUP BY ALL
+),
+alerts AS (
+  SELECT recording_id, process_id, MIN(ts) AS first_alert
+  FROM operations JOIN onsets USING (recording_id, process_id)
+  WHERE write_read_ratio >= 0.5 AND ts >= onset GROUP BY ALL
+),
+writes AS (
+  SELECT recording_id, process_id, COUNT(*) AS writes, CAST(SUM(size_bytes) AS BIGINT) AS bytes
+  FROM operations JOIN onsets USING (recording_id, process_id) LEFT JOIN alerts USING (recording_id, process_id)
+  WHERE is_write = 1 AND ts >= onset AND (first_alert IS NULL OR ts < first_alert) GROUP BY ALL
+)
+SELECT recording_id, process_id, malicious, onset, first_alert, first_alert - onset AS delay_us,
+       COALESCE(writes, 0) AS writes_before, COALESCE(bytes, 0) AS bytes_before
+FROM onsets LEFT JOIN alerts USING (recording_id, process_id) LEFT JOIN writes USING (recording_id, process_id)
+"""
