@@ -61,3 +61,21 @@ def with_global_position(
     out = exclusive_prefix_sums(counted, order, ["_one"], prefix="_pos", num_ranges=num_ranges)
     base = start if isinstance(start, Column) else F.lit(int(start))
     return out.withColumn(position, (F.col("_pos_one") + base).cast("long")).drop("_one", "_pos_one")
+
+
+def with_previous(df: DataFrame, group: list[str], order: list[str], values: list[str], prefix: str = "previous_",
+                  num_ranges: int | None = None) -> DataFrame:
+    """Each row plus the ``values`` of the row before it in its group, null for the first.
+
+    A group may hold most of the rows: it is spread over ranges, and the last row of each
+    range (one per range, so safe to broadcast) is handed on to the next. Rows must be
+    unique in ``group`` and ``order`` together.
+    """
+    ranged = range_pinned(df, [F.col(c) for c in group + order], num_ranges)
+    row = F.struct(*group, *values)
+    lasts = ranged.groupBy(_RANGE).agg(F.max_by(row, F.struct(*group, *order)).alias("_last"))
+    handed = lasts.select(_RANGE, F.lag("_last").over(Window.orderBy(_RANGE)).alias("_handed"))
+    before = F.coalesce(F.lag(row).over(Window.partitionBy(_RANGE).orderBy(*group, *order)), F.col("_handed"))
+    same = F.struct(*[F.col("_before")[c] for c in group]).eqNullSafe(F.struct(*group))
+    return ranged.join(F.broadcast(handed), _RANGE).withColumn("_before", before).select(
+        *df.columns, *[F.when(same, F.col("_before")[v]).alias(prefix + v) for v in values])
