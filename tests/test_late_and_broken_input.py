@@ -51,6 +51,20 @@ def test_stream_takes_old_files_and_late_traces(spark, trace, tmp_path):
         assert jobs.read_stream_ingest(spark, out).count() == 60
 
 
+def test_small_micro_batches_take_few_tasks(spark, trace, tmp_path, monkeypatch):
+    root, tasks, ingest_folders = tmp_path / "store", [], jobs._ingest_folders
+
+    def counted(table, batch, status, waiting):
+        tasks.append(status.rdd.getNumPartitions())
+        ingest_folders(table, batch, status, waiting)
+
+    monkeypatch.setattr(jobs, "_ingest_folders", counted)
+    for recording in (1, 2, 3):
+        put_recording(root, recording, trace)
+    jobs.ingest_stream(spark, str(root), str(tmp_path / "out"), max_files_per_trigger=2)
+    assert tasks == [1, 1] and jobs.read_stream_ingest(spark, str(tmp_path / "out")).count() == 60
+
+
 def test_interrupted_manifest_is_built_again(spark, trace, tmp_path):
     root, out = tmp_path / "store", tmp_path / "out"
     put_recording(root, 1, trace)
