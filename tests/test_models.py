@@ -106,3 +106,12 @@ def test_sample_balance_with_every_row_is_the_class_balance(spark):
     found = datasets.sample_balance(spark, root, fraction=1.0).collect()
     assert [tuple(r)[:3] for r in found] == [tuple(r) for r in tracework.class_balance(spark, root).collect()]
     assert {r["total"] for r in found} == {sum(r["count"] for r in found)}
+
+
+def test_tree_reports_read_the_store_once(spark, monkeypatch):
+    reads, split_rows = [], modelling.split_rows
+    monkeypatch.setattr(modelling, "split_rows", lambda *a, **kw: reads.append(a) or split_rows(*a, **kw))
+    settings = {"decision_tree": {"maxDepth": 3, "seed": 42}, "random_forest": {"numTrees": 2, "maxDepth": 3, "seed": 42},
+                "gradient_boosted_trees": {**SMALL_GBT, "maxIter": 2}}
+    found = modelling.feature_importances(spark, data_dir("sf0.001"), settings).collect()
+    assert len(reads) == 1 and len(found) == 3 * 19
