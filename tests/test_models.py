@@ -113,5 +113,8 @@ def test_tree_reports_read_the_store_once(spark, monkeypatch):
     monkeypatch.setattr(modelling, "split_rows", lambda *a, **kw: reads.append(a) or split_rows(*a, **kw))
     settings = {"decision_tree": {"maxDepth": 3, "seed": 42}, "random_forest": {"numTrees": 2, "maxDepth": 3, "seed": 42},
                 "gradient_boosted_trees": {**SMALL_GBT, "maxIter": 2}}
+    stats = modelling.tree_statistics(spark, data_dir("sf0.001"), settings).collect()
+    assert len(reads) == 1 and sorted(r["model"] for r in stats) == [
+        "decision_tree", "gradient_boosted_trees", "gradient_boosted_trees", "random_forest", "random_forest"]
     found = modelling.feature_importances(spark, data_dir("sf0.001"), settings).collect()
-    assert len(reads) == 1 and len(found) == 3 * 19
+    assert len(reads) == 2 and len(found) == 3 * 19
