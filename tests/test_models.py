@@ -11,7 +11,7 @@ from iotrace.operators import reports as rpt
 from iotrace.operators.features import usable_rows
 from iotrace.operators.metrics import evaluate
 from iotrace.operators.sampling import with_split
-from iotrace.plans import datasets, modelling, tracework
+from iotrace.plans import assurance, datasets, modelling, tracework
 from tests.conftest import data_dir
 
 SMALL_GBT = {"maxIter": 5, "maxDepth": 4, "stepSize": 0.5, "seed": 42}
@@ -118,3 +118,8 @@ def test_tree_reports_read_the_store_once(spark, monkeypatch):
         "decision_tree", "gradient_boosted_trees", "gradient_boosted_trees", "random_forest", "random_forest"]
     found = modelling.feature_importances(spark, data_dir("sf0.001"), settings).collect()
     assert len(reads) == 2 and len(found) == 3 * 19
+
+
+def test_judged_recordings_do_not_read_the_store_again(spark):
+    found = assurance.score_unseen_recordings(spark, data_dir("sf0.001"), settings={**SMALL_GBT, "maxIter": 1})
+    assert not found.inputFiles() and found.count() > 0
