@@ -102,3 +102,15 @@ def test_roc_area_of_billions_of_rows(spark):
     half = 4_000_000_000
     walk = spark.createDataFrame([(half, 0, 0, 0), (0, half, half, 0)], "p long, n long, before_p long, before_n long")
     assert _areas_from_walk(walk).first()["auc_roc"] == 1.0
+
+
+def test_many_arriving_folders_are_listed_by_few_tasks(spark, tmp_path):
+    root, tracker = tmp_path / "store", spark.sparkContext.statusTracker()
+    for number in range(100):
+        put_recording(root, number, None)
+    before = set(tracker.getJobIdsForGroup())
+    jobs.ingest_stream(spark, str(root), str(tmp_path / "out"))
+    stages = [tracker.getStageInfo(stage) for job in set(tracker.getJobIdsForGroup()) - before
+              for stage in tracker.getJobInfo(job).stageIds]
+    listed = [stage.numTasks for stage in stages if stage is not None and stage.name.startswith("load at")]
+    assert listed and max(listed) < 100
