@@ -42,6 +42,9 @@ _STEP = 512
 BLOCK_IDS = 2_000_000
 #: A worker forgets its words once it knows more than these, some 200 MB.
 MAX_WORDS = 1_000_000
+#: Words encoded and documents looked up at once. The tokenizer's results for a word take many times the room of its ids.
+WORDS_AT_ONCE, DOCUMENTS_AT_ONCE = 4096, 1024
+WORDS_IN_TEXT = 256
 
 
 def pack_block(keys: list[int | None], documents: list[np.ndarray]) -> bytes:
@@ -129,24 +132,59 @@ class WordEncoder:
 
     def __init__(self, tokenizer: str):
         self._tokenizer = load_tokenizer(tokenizer)
+        # A byte-level token has one character for each of its bytes.
+        vocabulary = self._tokenizer.get_vocab()
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
 
+    def _encoded(self, parts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of the parts and how many each has, in stretches.
+
+        Encoding few texts is cheaper than encoding many words, so parts are joined where a
+        text may be cut. The bytes that the ids stand for tell where each part ends.
+        """
+        groups, last = [], "\n"
+        for part in parts:
+            if part[:1] == " " and last and not last[-1].isspace() and len(groups[-1]) < WORDS_IN_TEXT:
+                groups[-1].append(part)
+            else:
+                groups.append([part])
+            last = part
+        for group, found in zip(groups, self._ids_of(["".join(group) for group in groups]), strict=True):
+            ends = np.cumsum([len(part.encode()) for part in group])
+            reached = np.cumsum(self._bytes[found])
+            places = np.searchsorted(reached, ends) + 1
+            if len(group) == 1:
+                yield found, np.array([len(found)])
+            elif places[-1] == len(found) and (reached[places - 1] == ends).all():
+                yield found, np.diff(places, prepend=0)
+            else:  # a special token stands for other bytes than its own
+                ids = self._ids_of(group)
+                yield np.concatenate(ids), np.fromiter(map(len, ids), np.int64)
+
+    def _ids_of(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _numbers(self, parts: list[str]) -> np.ndarray:
         """Places of distinct parts in the table of what has been encoded."""
         new = [part for part in parts if part not in self._known]
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        found, sizes = [self._ids], [self._sizes]
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            for ids, lengths in self._encoded(new[first:first + WORDS_AT_ONCE]):
+                found.append(ids)
+                sizes.append(lengths)
         self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
-        self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, ids), np.int64)])
+        self._ids, self._sizes = np.concatenate(found), np.concatenate(sizes)
         return np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))
 
     def _looked_up(self, parts: pa.Array, before: str = "") -> np.ndarray:
         words = parts.dictionary_encode()
-        return self._numbers([before + word for word in words.dictionary.to_pylist()])[words.indices.to_numpy()]
+        return self._numbers([before + word for word in words.dictionary.to_numpy(zero_copy_only=False)])[words.indices.to_numpy()]
 
     def _joined(self, used: np.ndarray, parts: np.ndarray) -> list[np.ndarray]:
         """Ids of texts with so many parts each, at least one."""
@@ -186,8 +224,8 @@ def _encoder(tokenizer: str, end_id: int, block_ids: int) -> Callable[[Iterator[
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, documents, total, encoder = [], [], 0, _word_encoder(tokenizer)
         for batch in batches:
-            for first in range(0, batch.num_rows, 4096):
-                part = batch.slice(first, 4096)
+            for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                part = batch.slice(first, DOCUMENTS_AT_ONCE)
                 keys += part.column("key").to_pylist()
                 documents += [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(part.column("text"))]
                 total += sum(map(len, documents[-part.num_rows:]))

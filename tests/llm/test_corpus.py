@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -86,6 +87,24 @@ def test_token_files_give_back_every_id(spark, docs, tmp_path):
         assert row["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_new_words_are_encoded_a_few_at_a_time():
+    encoder = token_store.WordEncoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    tokenizer, held = encoder._tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            held.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Watched()
+    # Made-up words, some with a token's special string, accents or a space at the end.
+    texts = [" ".join(f"w{i * 7919 % 100_003}{end}" for i in range(n, n + 500))
+             for n, end in zip(range(0, 15_000, 500), ["", "é", "<|endoftext|>", "'s", "\u6f22 "] * 6, strict=True)]
+    found = encoder.encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert max(held) <= token_store.WORDS_AT_ONCE
+
+
 def test_token_block_reads_any_range():
     values = np.random.default_rng(1).integers(0, 70_000, 3000).astype(np.uint32)
     block = token_store.Block(token_store.pack_block([5, None], [values[:1000], values[1000:]]))
