@@ -76,6 +76,21 @@ def test_grid_candidates_follow_listed_order():
     assert len(mdl.candidates("logistic_regression")) == 9
 
 
+def test_candidates_that_differ_in_their_number_of_trees_share_a_fit(spark, monkeypatch):
+    family, fitted = "gradient_boosted_trees", []
+    monkeypatch.setitem(mdl.GRIDS, family, {"maxIter": [4, 2], "stepSize": [0.1, 0.5]})
+    monkeypatch.setitem(mdl.BASE_SETTINGS, family, {"maxDepth": 2, "seed": 42})
+    train = modelling.folds_of(_rows(spark), k=2).coalesce(1).persist()
+    alone = [[mdl._fold_auc(family, mdl.pipeline(family, settings).fit(train.where(F.col("fold") != fold)),
+                            train.where(F.col("fold") == fold)) for fold in range(2)] for settings in mdl.candidates(family)]
+    unwatched = mdl.pipeline
+    monkeypatch.setattr(mdl, "pipeline", lambda *a, **kw: fitted.append(a) or unwatched(*a, **kw))
+    results, _ = mdl.cross_validate(family, train, k=2)
+    train.unpersist()
+    assert [r["fold_aucs"] for r in results] == alone
+    assert len(fitted) == 2 * 2 + 1  # per fold one for each step size, and the winner
+
+
 def test_training_from_a_stored_table_replaces_models_and_scales_inside_them(spark, tmp_path):
     features = tracework.feature_rows(spark, data_dir("sf0.001")).persist()
     families = ["logistic_regression", "decision_tree"]
